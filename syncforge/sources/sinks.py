@@ -1,0 +1,133 @@
+"""Table sinks with one atomic commit per batch.
+
+Parquet folders have no multi-file transaction, so every batch writes its
+files into a folder of its own and then publishes a one-row commit record.
+Readers only follow commit records, so they see the whole previous or the
+whole new table.  A commit record per batch id also makes a replayed batch
+a no-op: a batch whose record exists is not written again.
+
+Two layouts:
+
+* whole-table versions: ``<table>/data/batch=<n>/``;
+* site partitions: ``<table>/data/<site_col>=<site>/batch=<n>/``, where a
+  batch rewrites only the sites it touched and its commit record maps every
+  site to the batch folder holding that site's current rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMITS = "_commits"
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
+
+
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("batch bigint, sites map<string,bigint>").json(
+            f"{table_dir}/{_COMMITS}")
+    except Exception as exc:  # no commit yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, int]] | None:
+    """The newest commit record (batch id, site map), or None before the first."""
+    commits = _commits(spark, table_dir)
+    if commits is None:
+        return None
+    row = commits.orderBy(F.col("batch").desc()).limit(1).collect()
+    if not row:
+        return None
+    return row[0]["batch"], dict(row[0]["sites"] or {})
+
+
+def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    commits = _commits(spark, table_dir)
+    return commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
+
+
+def _publish(spark: SparkSession, table_dir: str, batch_id: int, sites: dict[str, int]) -> None:
+    record = spark.createDataFrame([(batch_id, sites)], "batch bigint, sites map<string,bigint>")
+    # errorifexists: a second committer of the same batch id fails instead of
+    # overwriting the first one's record.
+    record.coalesce(1).write.mode("errorifexists").json(
+        f"{table_dir}/{_COMMITS}/{_batch_name(batch_id)}")
+
+
+def write_version(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+    """Write ``df`` as the table's new version in one commit.
+
+    Returns False (and writes nothing) when ``batch_id`` was committed before.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, table_dir, batch_id):
+        return False
+    df.write.mode("overwrite").parquet(f"{table_dir}/data/{_batch_name(batch_id)}")
+    _publish(spark, table_dir, batch_id, {})
+    return True
+
+
+def read_version(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
+    """The table as of its newest commit (None before the first commit)."""
+    last = last_commit(spark, table_dir)
+    if last is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_dir}/data/{_batch_name(last[0])}")
+
+
+def write_site_partitions(df: DataFrame, table_dir: str, batch_id: int, site_col: str,
+                          touched: list) -> bool:
+    """Replace the rows of the ``touched`` sites with ``df`` in one commit.
+
+    ``df`` must hold exactly the new rows of the touched sites.  Other sites
+    keep their stored folders untouched.  Returns False for a replayed batch.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, table_dir, batch_id):
+        return False
+    previous = last_commit(spark, table_dir)
+    sites = dict(previous[1]) if previous else {}
+    name = _batch_name(batch_id)
+    # One folder per touched site: <table>/data/<site_col>=<site>/batch=<n>/.
+    # Written with Spark's partitioned writer under a batch-private root, then
+    # referenced by the commit record; nothing is moved or renamed.
+    root = f"{table_dir}/data/{name}"
+    df.repartition(site_col).write.mode("overwrite").partitionBy(site_col).parquet(root)
+    for site in touched:
+        sites[str(site)] = batch_id
+    _publish(spark, table_dir, batch_id, sites)
+    return True
+
+
+def read_site_partitions(spark: SparkSession, table_dir: str, site_col: str,
+                         columns: list[str], schema: str | None = None) -> DataFrame | None:
+    """The partitioned table as of its newest commit, columns in ``columns`` order."""
+    last = last_commit(spark, table_dir)
+    if last is None:
+        return None
+    paths = [f"{table_dir}/data/{_batch_name(b)}/{site_col}={site}"
+             for site, b in sorted(last[1].items())]
+    if not paths:
+        return None
+    frames = []
+    # Group the site folders by the batch that wrote them: one scan per batch
+    # root, pruned to the listed sites by partition filters.
+    by_batch: dict[int, list[str]] = {}
+    for site, b in last[1].items():
+        by_batch.setdefault(b, []).append(site)
+    for b, batch_sites in sorted(by_batch.items()):
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        part = reader.parquet(f"{table_dir}/data/{_batch_name(b)}")
+        part = part.where(F.col(site_col).cast("string").isin(batch_sites))
+        frames.append(part.select(*columns))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
