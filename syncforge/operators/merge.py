@@ -228,12 +228,14 @@ def applied_outcomes(messages: DataFrame, key: list[str], order: str = "offset",
 
 def business_key_state(messages: DataFrame, key: list[str], columns: list[str],
                        kept: list[str], order: str = "offset", apply: str = "_apply",
-                       nullable_key: list[str] | None = None) -> DataFrame:
+                       nullable_key: list[str] | None = None, report: str = "offset"
+                       ) -> DataFrame:
     """Upsert on a business key, keeping ``kept`` columns from the first applied
     message and the rest from the last; ``first_offset`` is the creating message.
 
     A message whose ``nullable_key`` columns hold a null matches nothing and
-    becomes a row of its own.
+    becomes a row of its own.  Messages are ordered by ``order``;
+    ``first_offset`` reports the creating message's ``report`` column.
     """
     applied = messages.where(F.col(apply))
     nullable_key = nullable_key or key
@@ -241,11 +243,11 @@ def business_key_state(messages: DataFrame, key: list[str], columns: list[str],
     for k in nullable_key:
         alone_cond = alone_cond | F.col(k).isNull()
     alone = applied.where(alone_cond).select(
-        F.col(order).alias("first_offset"), *columns)
+        F.col(report).alias("first_offset"), *columns)
     rest = [c for c in columns if c not in kept]
     grouped = (applied.where(~alone_cond)
                .groupBy(*key)
-               .agg(F.min_by(F.struct(F.col(order).alias("first_offset"), *kept), order)
+               .agg(F.min_by(F.struct(F.col(report).alias("first_offset"), *kept), order)
                     .alias("_first"),
                     F.max_by(F.struct(*[c for c in rest if c not in key]), order)
                     .alias("_last"))

@@ -9,7 +9,7 @@ a no-op: a batch whose record exists is not written again.
 Two layouts:
 
 * whole-table versions: ``<table>/data/batch=<n>/``;
-* site partitions: ``<table>/data/<site_col>=<site>/batch=<n>/``, where a
+* site partitions: ``<table>/data/batch=<n>/<site_col>=<site>/``, where a
   batch rewrites only the sites it touched and its commit record maps every
   site to the batch folder holding that site's current rows.
 """
@@ -36,11 +36,18 @@ def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
         raise
 
 
-def last_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, int]] | None:
-    """The newest commit record (batch id, site map), or None before the first."""
+def last_commit(spark: SparkSession, table_dir: str, before: int | None = None
+                ) -> tuple[int, dict[str, int]] | None:
+    """The newest commit record (batch id, site map), or None before the first.
+
+    With ``before``, the newest commit of a batch id lower than it: the
+    table as a replayed batch must see it.
+    """
     commits = _commits(spark, table_dir)
     if commits is None:
         return None
+    if before is not None:
+        commits = commits.where(F.col("batch") < before)
     row = commits.orderBy(F.col("batch").desc()).limit(1).collect()
     if not row:
         return None
@@ -73,9 +80,10 @@ def write_version(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     return True
 
 
-def read_version(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
+def read_version(spark: SparkSession, table_dir: str, schema: str | None = None,
+                 before: int | None = None) -> DataFrame | None:
     """The table as of its newest commit (None before the first commit)."""
-    last = last_commit(spark, table_dir)
+    last = last_commit(spark, table_dir, before)
     if last is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -95,7 +103,7 @@ def write_site_partitions(df: DataFrame, table_dir: str, batch_id: int, site_col
     previous = last_commit(spark, table_dir)
     sites = dict(previous[1]) if previous else {}
     name = _batch_name(batch_id)
-    # One folder per touched site: <table>/data/<site_col>=<site>/batch=<n>/.
+    # One folder per touched site: <table>/data/batch=<n>/<site_col>=<site>/.
     # Written with Spark's partitioned writer under a batch-private root, then
     # referenced by the commit record; nothing is moved or renamed.
     root = f"{table_dir}/data/{name}"
@@ -112,9 +120,7 @@ def read_site_partitions(spark: SparkSession, table_dir: str, site_col: str,
     last = last_commit(spark, table_dir)
     if last is None:
         return None
-    paths = [f"{table_dir}/data/{_batch_name(b)}/{site_col}={site}"
-             for site, b in sorted(last[1].items())]
-    if not paths:
+    if not last[1]:
         return None
     frames = []
     # Group the site folders by the batch that wrote them: one scan per batch
