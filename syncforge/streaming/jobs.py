@@ -21,7 +21,8 @@ from syncforge.session import run_dir
 from syncforge.sources import sinks
 from syncforge.sources.tables import ENVELOPE_DDL
 from syncforge.specs import OPERATIONAL_TOPICS, REGISTRY
-from syncforge.streaming.consumers import ClinicalConsumer, OperationalConsumer, run_stream
+from syncforge.streaming.consumers import (ATOMIC_BATCH, ClinicalConsumer, OperationalConsumer,
+                                          run_stream)
 
 
 def log_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1
@@ -135,16 +136,19 @@ def clinical_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {t: consumer.central(spark, t) for t in REGISTRY if not REGISTRY[t].operational}
 
 
-def _operational(spark: SparkSession, base: str) -> OperationalConsumer:
+def _operational(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
+                 ) -> OperationalConsumer:
     out = run_dir(spark, "stream_apply_atomic")
-    consumer = OperationalConsumer(out)
+    consumer = OperationalConsumer(out, batch_size)
     stream = log_stream(spark, base, CHANGES).where(F.col("topic").isin(OPERATIONAL_TOPICS))
     run_stream(stream, consumer.process, f"{out}/checkpoint")
     return consumer
 
 
-def stream_apply_atomic(spark: SparkSession, base: str) -> DataFrame:
-    return _operational(spark, base).outcomes(spark)
+def stream_apply_atomic(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
+                        ) -> DataFrame:
+    """Operational consumer: batch, topic, offset and outcome of every message."""
+    return _operational(spark, base, batch_size).outcomes(spark)
 
 
 def ack_stream(spark: SparkSession, base: str) -> DataFrame:
