@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from syncforge.specs import INT, LONG, STR, TS, TableSpec
 
-# A whole value that is one JSON object (surrounding white space allowed).
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# JSON white space, allowed around the object.
+_JSON_SPACE = " \t\r\n"
 # Integer text: optional minus sign and digits only.
 _INTEGER_TEXT = r"^-?[0-9]+$"
 # ISO-8601 wall time: date, optionally T or one space and hh:mm[:ss[.f{1,6}]].
@@ -31,15 +31,36 @@ def decode_value(value: Column) -> tuple[Column, Column]:
     """
     text = value.cast("string")
     parsed = F.from_json(text, "map<string,string>")
-    valid = F.coalesce(
-        F.is_valid_utf8(text) & text.rlike(_OBJECT_SHAPE) & parsed.isNotNull(),
-        F.lit(False))
+    valid = F.coalesce(F.is_valid_utf8(text) & _object_shaped(text) & parsed.isNotNull(),
+                       F.lit(False))
     return valid, F.when(valid, parsed)
 
 
+def _object_shaped(text: Column) -> Column:
+    """The text, white space trimmed, starts with ``{`` and ends with ``}``."""
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    return core.startswith("{") & core.endswith("}")
+
+
 def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
-    valid, fields = decode_value(F.col(value_col))
-    return df.withColumn("valid", valid).withColumn("fields", fields)
+    """Add ``valid`` and ``fields``, parsing each value exactly once.
+
+    Downstream rules read ``fields`` many times.  Catalyst would inline a
+    plain column alias into every reference (and into filters pushed below
+    it), parsing the JSON once per reference.  Producing the two columns from
+    a one-element ``inline`` generator makes them real attributes: the parse
+    runs once per row and stays inside whole-stage code generation.
+    """
+    text = F.col(value_col).cast("string")
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(text, "map<string,string>").alias("_parsed")))))
+    text = F.col(value_col).cast("string")
+    valid = F.coalesce(
+        F.is_valid_utf8(text) & _object_shaped(text) & F.col("_parsed").isNotNull(),
+        F.lit(False))
+    decoded = parsed.select("*", F.inline(F.array(F.struct(
+        valid.alias("valid"), F.when(valid, F.col("_parsed")).alias("fields")))))
+    return decoded.drop("_parsed")
 
 
 def present(fields: Column, name: str) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncforge.functions.codec import field_text, present, typed, typed_columns
-from syncforge.specs import (BUSINESS_KEY, CLINICAL_TOPICS, INT, OPERATIONAL_TOPICS,
+from syncforge.functions.codec import field_text, present, to_integer, typed, typed_columns
+from syncforge.specs import (BUSINESS_KEY, CLINICAL_TOPICS, INT, LONG, OPERATIONAL_TOPICS,
                              REGISTRY, TableSpec)
 
 UNDECODABLE = "undecodable"
@@ -47,14 +47,28 @@ def location_value(spec: TableSpec, fields: Column | None = None) -> Column:
     return typed(fields, spec.location_col, spec.type_of(spec.location_col))
 
 
+def _name_of(pick) -> Column:
+    """Per-topic field name, looked up in a literal map keyed by topic."""
+    pairs = []
+    for topic, spec in REGISTRY.items():
+        pairs += [F.lit(topic), F.lit(pick(spec))]
+    return F.element_at(F.create_map(*pairs), F.col("topic"))
+
+
+def _typed_key_field(pick) -> Column:
+    # Every first column and location column is an integer, so one typing
+    # expression over a looked-up field name replaces a CASE over topics.
+    return to_integer(F.element_at(F.col("fields"), _name_of(pick)), LONG)
+
+
 def any_pk() -> Column:
-    """Typed first registered column, whatever the topic."""
-    return _per_topic(pk_value)
+    """Typed first registered column, whatever the topic (null for unknown topics)."""
+    return _typed_key_field(lambda s: s.first_col)
 
 
 def any_location() -> Column:
     """Typed location column (LocationID, CenterId or LocationId) per topic."""
-    return _per_topic(location_value)
+    return _typed_key_field(lambda s: s.location_col)
 
 
 def location_ok(spec: TableSpec) -> Column:
@@ -89,6 +103,19 @@ def _spec_reason(spec: TableSpec) -> Column:
     return reason
 
 
+def _any_reason() -> Column:
+    fields = F.col("fields")
+    operational = F.col("topic").isin(OPERATIONAL_TOPICS)
+    loc = any_location()
+    loc_ok = F.when(operational, loc.isNotNull()).otherwise(F.coalesce(loc != 0, F.lit(False)))
+    mapping = [t for t, s in REGISTRY.items() if s.rule == BUSINESS_KEY]
+    return (F.when(any_pk().isNull(), F.lit(MISSING_KEY))
+            .when(~loc_ok, F.lit(MISSING_LOCATION))
+            .when(F.col("topic").isin(mapping)
+                  & (~present(fields, "MachineFId") | ~present(fields, "TestParamFID")),
+                  F.lit(MISSING_BUSINESS_KEY)))
+
+
 def reject_reason(spec: TableSpec | None = None) -> Column:
     """First failing check of a decoded message, null when it passes.
 
@@ -96,7 +123,7 @@ def reject_reason(spec: TableSpec | None = None) -> Column:
     missing business key.  With ``spec`` the messages are known to be of that
     topic, which keeps the expression small.
     """
-    body = _spec_reason(spec) if spec is not None else _per_topic(_spec_reason)
+    body = _spec_reason(spec) if spec is not None else _any_reason()
     head = F.when(~F.col("valid"), F.lit(UNDECODABLE))
     if spec is None:
         head = head.when(~routed(), F.lit(UNKNOWN_TOPIC))
@@ -116,16 +143,16 @@ def message_rejects(decoded: DataFrame) -> DataFrame:
 
 def require_location(decoded: DataFrame) -> DataFrame:
     """Clinical rule over valid records of clinical topics."""
-    specs = [REGISTRY[t] for t in CLINICAL_TOPICS]
+    accepted = F.coalesce(any_location() != 0, F.lit(False))
     return (decoded.where(F.col("valid") & F.col("topic").isin(CLINICAL_TOPICS))
-            .select("topic", "offset", _per_topic(location_ok, specs).alias("accepted")))
+            .select("topic", "offset", accepted.alias("accepted")))
 
 
 def require_keys(decoded: DataFrame) -> DataFrame:
     """Operational rule over valid records of operational topics."""
-    specs = [REGISTRY[t] for t in OPERATIONAL_TOPICS]
+    accepted = any_pk().isNotNull() & any_location().isNotNull()
     return (decoded.where(F.col("valid") & F.col("topic").isin(OPERATIONAL_TOPICS))
-            .select("topic", "offset", _per_topic(keys_ok, specs).alias("accepted")))
+            .select("topic", "offset", accepted.alias("accepted")))
 
 
 def skip_synced_or_deleted(decoded: DataFrame) -> DataFrame:

@@ -49,4 +49,9 @@ def read_envelopes(spark: SparkSession, base: str, name: str = "change_messages"
     df = read_table(spark, base, name)
     if topics is not None:
         df = df.where(df.topic.isin(topics))
+    return distinct_rows(df)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per (topic, offset): a repeated delivery counts once."""
     return df.dropDuplicates(["topic", "offset"])
