@@ -52,13 +52,13 @@ def _name_of(pick) -> Column:
     pairs = []
     for topic, spec in REGISTRY.items():
         pairs += [F.lit(topic), F.lit(pick(spec))]
-    return F.element_at(F.create_map(*pairs), F.col("topic"))
+    return F.try_element_at(F.create_map(*pairs), F.col("topic"))
 
 
 def _typed_key_field(pick) -> Column:
     # Every first column and location column is an integer, so one typing
     # expression over a looked-up field name replaces a CASE over topics.
-    return to_integer(F.element_at(F.col("fields"), _name_of(pick)), LONG)
+    return to_integer(F.try_element_at(F.col("fields"), _name_of(pick)), LONG)
 
 
 def any_pk() -> Column:
