@@ -14,6 +14,61 @@ from syncforge.sources import topics as topic_io
 from syncforge.specs import SITE_BY_TOPIC, SITE_TABLES, ExtractSpec
 
 
+# Reference SQL for the selection jobs, over the site tables as views, with
+# the default run time (2024-03-15 00:00, so the lookback cutoff is
+# 2024-03-12 00:00).
+UNSYNCED_RESULTS_SQL = "SELECT ResultID, LocationID FROM test_parameters WHERE IsSync = 0"
+
+RECENT_RESULTS_SQL = """
+SELECT ResultID, LocationID FROM test_parameters
+WHERE CreatedDate >= TIMESTAMP '2024-03-12 00:00:00'
+"""
+
+GATED_ORDERS_SQL = "SELECT OrderID, LocationID FROM lab_orders WHERE DbStatus BETWEEN 1 AND 5"
+
+RESEND_ORDERS_SQL = """
+SELECT OrderID, LocationID FROM lab_orders
+WHERE (IsSync IN (0, 1) OR IsSync IS NULL) AND DbStatus BETWEEN 1 AND 5
+"""
+
+SITE_CENTRAL_DIFFERENCES_SQL = """
+SELECT coalesce(s.OrderID, c.OrderID), coalesce(s.LocationID, c.LocationID),
+       s.DbStatus, c.DbStatus,
+       CASE WHEN c.OrderID IS NULL THEN 'site_only'
+            WHEN s.OrderID IS NULL THEN 'central_only'
+            ELSE 'status_differs' END
+FROM lab_orders s FULL OUTER JOIN central_orders c
+  ON s.OrderID = c.OrderID AND s.LocationID = c.LocationID
+WHERE s.OrderID IS NULL OR c.OrderID IS NULL OR s.DbStatus IS DISTINCT FROM c.DbStatus
+"""
+
+WAITING_ROWS_BY_SITE_SQL = """
+SELECT 'dbo.Test_Parameters', LocationID, count(*), min(CreatedDate)
+FROM test_parameters WHERE IsSync = 0 GROUP BY LocationID
+UNION ALL SELECT 'dbo.Orders', LocationID, count(*), min(CreatedDate)
+FROM lab_orders WHERE IsSync = 0 GROUP BY LocationID
+UNION ALL SELECT 'dbo.Patient_Details', LocationID, count(*), min(CreateDate)
+FROM patient_details WHERE IsSync = 0 GROUP BY LocationID
+UNION ALL SELECT 'dbo.Machine', LocationID, count(*), min(CreateDate)
+FROM machine WHERE IsSync = 0 GROUP BY LocationID
+UNION ALL SELECT 'dbo.LocationMaster', LocationID, count(*), min(CreateDate)
+FROM location_master WHERE IsSync = 0 GROUP BY LocationID
+"""
+
+NEVER_SENT_ROWS_SQL = """
+SELECT 'dbo.Test_Parameters', ResultID, LocationID, CreatedDate FROM test_parameters
+WHERE IsSync = 0 AND DbStatus BETWEEN 1 AND 5
+  AND (CreatedDate IS NULL OR CreatedDate < TIMESTAMP '2024-03-12 00:00:00')
+UNION ALL
+SELECT 'dbo.Orders', OrderID, LocationID, CreatedDate FROM lab_orders
+WHERE IsSync = 0 AND DbStatus BETWEEN 1 AND 5
+  AND (CreatedDate IS NULL OR CreatedDate < TIMESTAMP '2024-03-12 00:00:00')
+UNION ALL
+SELECT 'dbo.Patient_Details', PatientMasterID, LocationID, CreateDate FROM patient_details
+WHERE IsSync = 0 AND (CreateDate IS NULL OR CreateDate < TIMESTAMP '2024-03-12 00:00:00')
+"""
+
+
 def _keys(df: DataFrame, pk: str) -> DataFrame:
     return df.select(pk, "LocationID")
 

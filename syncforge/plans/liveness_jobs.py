@@ -10,6 +10,20 @@ from syncforge.operators import liveness as lv
 from syncforge.plans.common import DEFAULT_AS_OF, DEFAULT_TIMEOUT, decoded_heartbeats, site_table
 
 
+# Reference SQL over the stored status table, with the default run time
+# (2024-03-15 00:00) and the 60-second timeout.
+PRODUCER_STATUS_SQL = """
+SELECT producer_id, producer_name, location_id, status FROM producer_status
+"""
+
+SWEPT_STATUS_SQL = """
+SELECT producer_id, producer_name, location_id, last_heartbeat,
+       CASE WHEN last_heartbeat < TIMESTAMP '2024-03-15 00:00:00' - INTERVAL 60 SECOND
+            THEN 0 ELSE status END
+FROM producer_status
+"""
+
+
 def _status(spark: SparkSession, base: str) -> DataFrame:
     return site_table(spark, base, "producer_status").select(*lv.STATUS_COLUMNS)
 
