@@ -19,10 +19,11 @@ from syncforge.specs import BUSINESS_KEY, SITE_BY_TOPIC, TableSpec
 ORDERS = "dbo.Orders"
 
 
-def accepted(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    """Validated, typed messages of one topic."""
+def accepted(spark: SparkSession, base: str, topic: str, deduplicate: bool = True
+             ) -> DataFrame:
+    """Validated, typed messages of one topic (see ``decoded_changes``)."""
     s = spec(topic)
-    return v.accepted_records(decoded_changes(spark, base, [topic]), s)
+    return v.accepted_records(decoded_changes(spark, base, [topic], deduplicate), s)
 
 
 def _central_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +33,7 @@ def _central_orders(spark: SparkSession, base: str) -> DataFrame:
 def merge_latest(spark: SparkSession, base: str, topic: str) -> DataFrame:
     """Central table of ``topic`` from empty: last message per key wins."""
     s = spec(topic)
-    return m.latest_state(accepted(spark, base, topic), s.key_cols, s.names)
+    return m.latest_state(accepted(spark, base, topic, False), s.key_cols, s.names)
 
 
 def key_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -61,13 +62,13 @@ def apply_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def orders_central_merge(spark: SparkSession, base: str) -> DataFrame:
     """Central orders after the order messages, under the status guard."""
     s = spec(ORDERS)
-    return m.status_guard_state(accepted(spark, base, ORDERS), s.key_cols, s.names,
+    return m.status_guard_state(accepted(spark, base, ORDERS, False), s.key_cols, s.names,
                                 stored=_central_orders(spark, base))
 
 
 def upsert_status_guard(spark: SparkSession, base: str) -> DataFrame:
     s = spec("dbo.Test_Parameters")
-    return m.status_guard_state(accepted(spark, base, s.topic), s.key_cols, s.names)
+    return m.status_guard_state(accepted(spark, base, s.topic, False), s.key_cols, s.names)
 
 
 def upsert_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +97,7 @@ def qc_integration_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_version_log(spark: SparkSession, base: str) -> DataFrame:
     s = spec("dbo.AppVersionLog")
-    return m.version_log_state(accepted(spark, base, s.topic), s.key_cols, s.names)
+    return m.version_log_state(accepted(spark, base, s.topic, False), s.key_cols, s.names)
 
 
 def business_key_state(msgs: DataFrame, s: TableSpec, order: str = "offset") -> DataFrame:
@@ -122,13 +123,6 @@ def table_write(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
     return sinks.read_version(spark, table_dir)
 
 
-def write_partitioned_orders(central: DataFrame, merged_touched: DataFrame, table_dir: str,
-                             batch_id: int, touched_sites: list) -> None:
-    """Commit new rows for the touched sites only."""
-    sinks.write_site_partitions(merged_touched, table_dir, batch_id, "LocationID",
-                                touched_sites)
-
-
 def partitioned_central_write(spark: SparkSession, base: str) -> DataFrame:
     """Central orders stored by site; a batch rewrites only the sites it changed.
 

@@ -29,11 +29,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
-def decoded_changes(spark: SparkSession, base: str, topics: list[str] | None = None
-                    ) -> DataFrame:
-    """Distinct change messages with ``valid`` and ``fields``."""
+def decoded_changes(spark: SparkSession, base: str, topics: list[str] | None = None,
+                    deduplicate: bool = True) -> DataFrame:
+    """Change messages with ``valid`` and ``fields``.
+
+    ``deduplicate=False`` keeps repeated exports of one (topic, offset): they
+    are identical rows, so jobs whose result is a keyed ``min_by``/``max_by``
+    over the offset are unchanged by them and skip a shuffle of the raw
+    message bytes.
+    """
     prepare(spark)
-    return with_decoded(read_envelopes(spark, base, CHANGES, topics))
+    if deduplicate:
+        return with_decoded(read_envelopes(spark, base, CHANGES, topics))
+    df = read_table(spark, base, CHANGES)
+    if topics is not None:
+        df = df.where(F.col("topic").isin(topics))
+    return with_decoded(df)
 
 
 def decoded_heartbeats(spark: SparkSession, base: str) -> DataFrame:

@@ -67,7 +67,11 @@ class ClinicalConsumer:
         outcome_parts = [rejects.select("topic", "offset", F.lit(m.REJECT).alias("outcome"),
                                         "reason")]
         commits = []
-        topics = [t for t in REGISTRY if not REGISTRY[t].operational]
+        # Only topics present in the batch change; the others keep their last
+        # commit (reads take the newest commit before a batch id).  The list
+        # is bounded by the number of registered topics.
+        present_topics = {r[0] for r in decoded.select("topic").distinct().collect()}
+        topics = [t for t in REGISTRY if not REGISTRY[t].operational and t in present_topics]
         for topic in topics:
             spec = REGISTRY[topic]
             msgs = v.accepted_records(decoded.where(F.col("reason").isNull()), spec)
@@ -172,7 +176,8 @@ class OperationalConsumer:
             "batch", "topic", "offset", F.lit(QUARANTINED).alias("outcome"))]
         commits = []
         good = ranked.where(~F.col("_failed"))
-        for topic in OPERATIONAL_TOPICS:
+        present_topics = {r[0] for r in good.select("topic").distinct().collect()}
+        for topic in [t for t in OPERATIONAL_TOPICS if t in present_topics]:
             spec = REGISTRY[topic]
             recs = v.accepted_records(good, spec, extra=[F.col("rank"), F.col("batch")])
             stored = self.stored(spark, spec, before=batch_id)
