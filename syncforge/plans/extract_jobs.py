@@ -14,7 +14,7 @@ from syncforge.sources import topics as topic_io
 from syncforge.specs import SITE_BY_TOPIC, SITE_TABLES, ExtractSpec
 
 
-# Reference SQL for the selection jobs, over the site tables as views, with
+# The expected results of the selection jobs as SQL, over the site tables as views, with
 # the default run time (2024-03-15 00:00, so the lookback cutoff is
 # 2024-03-12 00:00).
 UNSYNCED_RESULTS_SQL = "SELECT ResultID, LocationID FROM test_parameters WHERE IsSync = 0"

@@ -10,7 +10,7 @@ from syncforge.operators import liveness as lv
 from syncforge.plans.common import DEFAULT_AS_OF, DEFAULT_TIMEOUT, decoded_heartbeats, site_table
 
 
-# Reference SQL over the stored status table, with the default run time
+# The expected results as SQL over the stored status table, with the default run time
 # (2024-03-15 00:00) and the 60-second timeout.
 PRODUCER_STATUS_SQL = """
 SELECT producer_id, producer_name, location_id, status FROM producer_status
