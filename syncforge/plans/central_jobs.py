@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from syncforge.functions.codec import with_decoded
 from syncforge.operators import merge as m
 from syncforge.operators import validate as v
-from syncforge.operators.extract import select_pending, select_snapshot, to_messages
+from syncforge.operators.extract import mark_synced, select_pending, select_snapshot, to_messages
 from syncforge.plans.common import DEFAULT_AS_OF, decoded_changes, site_table, spec, typed_frame
-from syncforge.session import run_dir
+from syncforge.session import cut_lineage, run_dir
 from syncforge.sources import sinks
 from syncforge.specs import BUSINESS_KEY, SITE_BY_TOPIC, TableSpec
 
@@ -184,10 +184,19 @@ def merge_site_messages(spark: SparkSession, base: str, messages: DataFrame) ->
 
 def orders_roundtrip_sync(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
                           ) -> DataFrame:
-    """Extract pending site orders, send them through the codec and merge them."""
-    merged = merge_site_messages(spark, base, _site_order_messages(spark, base, as_of))
+    """Extract pending site orders, send them through the codec and merge them.
+
+    The extract is materialised once, so the merged and the marked rows are
+    the same; the new central table is committed before the site orders are
+    marked synced.
+    """
+    spec_x = SITE_BY_TOPIC[ORDERS]
+    messages = cut_lineage(_site_order_messages(spark, base, as_of))
+    merged = merge_site_messages(spark, base, messages)
     table_dir = run_dir(spark, "central_orders")
     sinks.write_version(merged, table_dir, 0)
+    orders = site_table(spark, base, spec_x.source)
+    mark_synced(orders, messages, "OrderID").write.parquet(f"{table_dir}/site_lab_orders")
     return sinks.read_version(spark, table_dir)
 
 
