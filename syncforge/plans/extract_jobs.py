@@ -137,19 +137,19 @@ def snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_table_extract(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
                         ) -> DataFrame:
-    """Messages per configured table; a failing table reports 0 and does not stop the rest."""
+    """Messages per configured table; a failing table reports 0 and does not stop the rest.
+
+    Each table's extract runs (and may fail) on its own; only its count, one
+    row per table, reaches the driver.
+    """
     counts = []
     for spec in SITE_TABLES:
         try:
-            n = _messages(spark, base, spec, as_of).groupBy().count()
-            counts.append(n.select(F.lit(spec.topic).alias("topic"),
-                                   F.col("count").cast("bigint").alias("messages")))
+            n = _messages(spark, base, spec, as_of).count()
         except Exception:  # one table's failure must not stop the others
-            counts.append(spark.createDataFrame([(spec.topic, 0)], "topic string, messages bigint"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+            n = 0
+        counts.append((spec.topic, n))
+    return spark.createDataFrame(counts, "topic string, messages bigint")
 
 
 def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | None,
