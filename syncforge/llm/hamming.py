@@ -66,7 +66,7 @@ def _mask(bits: list[int]) -> int:
 
 def thresholds(groups: list[list[int]], sample: np.ndarray, n: int, distance: int) -> tuple[float, list[int]]:
     """The cheapest thresholds for these groups, and their estimated cost; -1 leaves a group out."""
-    some = sample[: 1 << 11]
+    some, n = sample[: 1 << 11], max(n, 1)  # an empty table must not make any plan look free
     pairs = max(len(some) * (len(some) - 1) / 2, 1)
     target = distance - len(groups) + 1
     best = {0: (0.0, [])}  # by the sum so far, each threshold raised by one

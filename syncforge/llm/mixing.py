@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncforge.llm.storage import free_name, if_small, stored
+from syncforge.llm.storage import if_small, stored
 
 WEIGHTS = (5, 2, 1)
 # Words to take, as a share of all words, and the most copies of a document.
@@ -40,13 +40,11 @@ def n_words(text: Column | str) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """Add the columns that a mix looks at."""
-    size = free_name(docs, "mix_size")
-    return (docs.withColumn(size, n_words("text"))
+    """Add what a mix looks at to ``doc_id``, ``source`` and ``text``."""
+    return (docs.withColumn("size", n_words("text"))
             .withColumn("mix_source", F.col("source"))
-            .withColumn("length_class", F.floor(F.log2(F.greatest(F.col(size), F.lit(1)))).cast("int"))
-            .withColumn("seed", F.xxhash64(F.lit("mix"), "doc_id", "text"))
-            .withColumnRenamed(size, "size"))
+            .withColumn("length_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
+            .withColumn("seed", F.xxhash64(F.lit("mix"), "doc_id", "text")))
 
 
 def _levelled(df: DataFrame, total: str, cap: str, keys: list[str], name: str) -> DataFrame:
@@ -117,7 +115,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share:
     repeated as needed.  They share ``total_share`` times all words; a source's
     target stops at ``most_copies`` times its size.
     """
-    sizes = stored(_measured(docs).select("doc_id", "mix_source", "length_class", "size", "seed"), "document_sizes")
+    sizes = stored(_measured(docs.select("doc_id", "source", "text")).select("doc_id", "mix_source", "length_class", "size", "seed"), "document_sizes")
     classes = stored(sizes.groupBy("mix_source", "length_class").agg(F.sum("size").alias("words")), "length_classes")
     # The window over all sources has one row for each.
     place = F.row_number().over(Window.orderBy(F.col("mix_source").asc_nulls_last())) - 1
