@@ -18,22 +18,22 @@ from syncforge.specs import INT, LONG, STR, TS, TableSpec
 # JSON white space, allowed around the object.
 _JSON_SPACE = " \t\r\n"
 # Integer text: optional minus sign and digits only.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 # ISO-8601 wall time: date, optionally T or one space and hh:mm[:ss[.f{1,6}]].
-_ISO_WALL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+_ISO_WALL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
-def decode_value(value: Column) -> tuple[Column, Column]:
-    """Return ``(valid, fields)`` for a binary message value.
+def _parsed_object(text: Column) -> Column:
+    """The member map of a text that is exactly one JSON object, else null.
 
-    ``valid`` is true when the bytes are UTF-8 text of one JSON object;
-    ``fields`` is the member map, null when not valid.
+    The text is parsed as the first of two array elements.  Anything after a
+    complete object would end the array early or add elements to it.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, "map<string,string>")
-    valid = F.coalesce(F.is_valid_utf8(text) & _object_shaped(text) & parsed.isNotNull(),
-                       F.lit(False))
-    return valid, F.when(valid, parsed)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"last":"1"}]')), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    last = F.create_map(F.lit("last"), F.lit("1"))
+    whole = (F.size(both) == 2) & (F.map_entries(F.get(both, F.lit(1))) == F.map_entries(last))
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def _object_shaped(text: Column) -> Column:
@@ -53,7 +53,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = F.col(value_col).cast("string")
     parsed = df.select("*", F.inline(F.array(F.struct(
-        F.from_json(text, "map<string,string>").alias("_parsed")))))
+        _parsed_object(text).alias("_parsed")))))
     text = F.col(value_col).cast("string")
     valid = F.coalesce(
         F.is_valid_utf8(text) & _object_shaped(text) & F.col("_parsed").isNotNull(),

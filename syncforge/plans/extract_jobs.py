@@ -137,18 +137,19 @@ def snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_table_extract(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
                         ) -> DataFrame:
-    """Messages per configured table; a failing table reports 0 and does not stop the rest.
+    """Messages per configured table; if tables fail, the rest are still counted before it raises.
 
     Each table's extract runs (and may fail) on its own; only its count, one
     row per table, reaches the driver.
     """
-    counts = []
+    counts, failures = [], []
     for spec in SITE_TABLES:
         try:
-            n = _messages(spark, base, spec, as_of).count()
-        except Exception:  # one table's failure must not stop the others
-            n = 0
-        counts.append((spec.topic, n))
+            counts.append((spec.topic, _messages(spark, base, spec, as_of).count()))
+        except Exception as exc:  # one table's failure must not stop the others
+            failures.append(exc)
+    if failures:
+        raise ExceptionGroup(f"tables failed; counted {counts}", failures)
     return spark.createDataFrame(counts, "topic string, messages bigint")
 
 
@@ -159,15 +160,17 @@ def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime
     For each table: extract once (materialised, so the published and the
     marked rows are the same), publish to the table's topic, and only then
     mark the sent rows synced, writing the marked site table.  Tables are
-    isolated: a failure is recorded and the next table still runs.  Returns
-    the written site tables keyed by source name, plus ``_messages``.
+    isolated: after a failure the next table still runs, and all failures are
+    raised together at the end.  Returns the written site tables keyed by
+    source name, plus ``_messages``.
     """
     publish = publish or (lambda msgs: topic_io.publish_to_folder(msgs, f"{out_dir}/topics"))
     results: dict[str, DataFrame] = {}
+    failures = []
     sent_all = None
     for spec in SITE_TABLES:
-        table = site_table(spark, base, spec.source)
         try:
+            table = site_table(spark, base, spec.source)
             rows = ex.select_pending(table, spec, as_of) if as_of is not None else \
                 ex.select_snapshot(table, spec)
             msgs = cut_lineage(ex.to_messages(rows, spec))
@@ -177,8 +180,10 @@ def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime
             results[spec.source] = spark.read.parquet(f"{out_dir}/sites/{spec.source}.parquet")
             sent_all = msgs if sent_all is None else sent_all.unionByName(msgs)
         except Exception as exc:  # keep the cycle going for the other tables
-            results[spec.source + ":error"] = spark.createDataFrame(
-                [(spec.topic, str(exc)[:500])], "topic string, error string")
+            exc.add_note(f"while sending {spec.source}")
+            failures.append(exc)
+    if failures:
+        raise ExceptionGroup("tables failed; the others were sent and marked", failures)
     results["_messages"] = sent_all
     return results
 

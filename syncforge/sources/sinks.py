@@ -61,9 +61,9 @@ def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
 
 def _publish(spark: SparkSession, table_dir: str, batch_id: int, sites: dict[str, int]) -> None:
     record = spark.createDataFrame([(batch_id, sites)], "batch bigint, sites map<string,bigint>")
-    # errorifexists: a second committer of the same batch id fails instead of
-    # overwriting the first one's record.
-    record.coalesce(1).write.mode("errorifexists").json(
+    # A record whose writer was stopped has a folder but no row, and is written anew.
+    # Callers don't get here for a finished one.
+    record.coalesce(1).write.mode("overwrite").json(
         f"{table_dir}/{_COMMITS}/{_batch_name(batch_id)}")
 
 
@@ -107,7 +107,8 @@ def write_site_partitions(df: DataFrame, table_dir: str, batch_id: int, site_col
     # Written with Spark's partitioned writer under a batch-private root, then
     # referenced by the commit record; nothing is moved or renamed.
     root = f"{table_dir}/data/{name}"
-    df.repartition(site_col).write.mode("overwrite").partitionBy(site_col).parquet(root)
+    # The hint keeps small sites together and splits a large one over several tasks.
+    df.hint("rebalance", F.col(site_col)).write.mode("overwrite").partitionBy(site_col).parquet(root)
     for site in touched:
         sites[str(site)] = batch_id
     _publish(spark, table_dir, batch_id, sites)

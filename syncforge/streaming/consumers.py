@@ -60,7 +60,7 @@ class ClinicalConsumer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"])) \
+        decoded = with_decoded(_not_seen(batch, batch_id, f"{self.out_dir}/outcomes", OUTCOME_DDL)) \
             .where(~F.col("topic").isin(OPERATIONAL_TOPICS))
         decoded = v.with_reason(decoded).persist()
         rejects = decoded.where(F.col("reason").isNotNull())
@@ -112,11 +112,14 @@ class ClinicalConsumer:
         return self.stored(spark, spec)
 
 
-def _committed_union(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """Union of the committed per-batch folders under ``folder``."""
+def _committed_union(spark: SparkSession, folder: str, ddl: str, before: int | None = None
+                     ) -> DataFrame:
+    """Union of the committed per-batch folders under ``folder``, or of those before a batch."""
     try:
-        commits = spark.read.schema("batch bigint").json(f"{folder}/*/_commits")
-        batches = sorted({r[0] for r in commits.collect()})
+        # Each batch has a root of its own, so folder names must not be read as partitions.
+        commits = (spark.read.schema("batch bigint").option("recursiveFileLookup", "true")
+                   .json(f"{folder}/*/_commits"))
+        batches = sorted({r[0] for r in commits.collect() if before is None or r[0] < before})
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -124,7 +127,18 @@ def _committed_union(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], ddl)
     paths = [f"{folder}/b{b}/data/batch={b:012d}" for b in batches]
-    return spark.read.schema(ddl).parquet(*paths)
+    return spark.read.schema(ddl).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def _not_seen(batch: DataFrame, batch_id: int, outcomes: str, ddl: str) -> DataFrame:
+    """The batch's messages, once each, without those that an earlier batch has handled."""
+    batch = batch.dropDuplicates(["topic", "offset"])
+    if batch_id == 0:
+        return batch
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    seen = _committed_union(batch.sparkSession, outcomes, ddl, before=batch_id)
+    seen = seen.where(F.col("offset").between(low, high)).select("topic", "offset")
+    return batch.join(seen, ["topic", "offset"], "left_anti")
 
 
 # ------------------------------------------------------------ operational
@@ -159,7 +173,7 @@ class OperationalConsumer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = with_decoded(batch.dropDuplicates(["topic", "offset"])) \
+        msgs = with_decoded(_not_seen(batch, batch_id, f"{self.out_dir}/outcomes", ATOMIC_DDL)) \
             .where(F.col("topic").isin(OPERATIONAL_TOPICS))
         msgs = v.with_reason(msgs)
         first_batch = self._batches_before(spark, batch_id)

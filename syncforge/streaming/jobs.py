@@ -29,10 +29,14 @@ def log_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int
                ) -> DataFrame:
     """A log table read as a stream from its start, a bounded number of files per batch."""
     prepare(spark)
-    return (spark.readStream.schema(ENVELOPE_DDL)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base))
+    path = f"{base}/{name}.parquet"
+    reader = (spark.readStream.schema(ENVELOPE_DDL)
+              .option("maxFilesPerTrigger", files_per_trigger))
+    files = spark.read.schema(ENVELOPE_DDL).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        # A single file can't be a stream source itself: read its folder, and no other file in it.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(path)
 
 
 def _append_sink(out_dir: str):

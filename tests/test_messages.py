@@ -3,7 +3,7 @@
 import model
 from pyspark.sql import functions as F
 
-from syncforge.functions.codec import decode_value, iso_text, to_wall_time
+from syncforge.functions.codec import iso_text, to_integer, to_wall_time, with_decoded
 from syncforge.plans import message_jobs as mj
 from syncforge.specs import CLINICAL_TOPICS, OPERATIONAL_TOPICS, REGISTRY
 
@@ -19,13 +19,19 @@ def test_decode_matches_python_json(spark, base):
 def test_decode_edge_values(spark):
     # Made-up message values covering each shape the decoder must tell apart.
     values = [b'{"a": 12, "b": null, "c": "x"}', b'{"a": 1', b'"resend"', b'12', b'null',
-              b'[{"a": 1}]', b'\xff\xfe{"a": 1}', b'  {"a": "1"}\n', b'{}']
+              b'[{"a": 1}]', b'\xff\xfe{"a": 1}', b'  {"a": "1"}\n', b'{}',
+              b'{"a":1}{"b":2}', b'{"a":1}}', b"{'a':1}", b'{"a":1}]}', b'{"a":1},{"b":2}', b'{"a":NaN}']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    valid, fields = decode_value(F.col("value"))
-    got = [(r[0], r[1]) for r in df.select(valid, fields).collect()]
+    got = [(r.valid, r.fields) for r in with_decoded(df).collect()]
     assert got == [(True, {"a": "12", "b": None, "c": "x"}), (False, None), (False, None),
                    (False, None), (False, None), (False, None), (False, None),
-                   (True, {"a": "1"}), (True, {})]
+                   (True, {"a": "1"}), (True, {})] + [(False, None)] * 6
+
+
+def test_a_final_line_break_is_no_digit(spark):
+    df = spark.createDataFrame([("104\n", "2024-03-05\n"), ("104", "2024-03-05")], "n string, t string")
+    got = df.select(to_integer(F.col("n")), to_wall_time(F.col("t")).isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(None, False), (104, True)]
 
 
 def test_wall_time_rules(spark):

@@ -1,5 +1,8 @@
 """Stream consumers equal the sequential model, and restarts change nothing."""
 
+import os
+import time
+
 import model
 from pyspark.sql import functions as F
 
@@ -38,6 +41,31 @@ def test_lenient_consumer(spark, base):
     assert got == _lenient_model(base)
 
 
+def _split_log(spark, base, folder):
+    """The tables of ``base``, with the change log in three files that repeat some rows of earlier ones."""
+    for name in os.listdir(base):
+        if name != "change_messages.parquet":
+            os.symlink(os.path.join(base, name), folder / name)
+    log = spark.read.parquet(os.path.join(base, "change_messages.parquet"))
+    cuts = [0, *log.approxQuantile("offset", [0.3, 0.7], 0), 1 << 60]
+    for k in range(3):
+        part = log.where((F.col("offset") >= cuts[k]) & (F.col("offset") < cuts[k + 1]))
+        again = log.where((F.col("offset") < cuts[k]) & (F.col("offset") % 50 == 0))
+        part.unionByName(again).coalesce(1).write.mode("append").parquet(str(folder / "change_messages.parquet"))
+        time.sleep(1.1)  # files are read in the order of their time
+    return str(folder)
+
+
+def test_a_log_in_several_files_gives_the_same_result(spark, small, tmp_path):
+    split = _split_log(spark, small, tmp_path)
+    want = {(r["topic"], r["offset"]) for r in model.distinct_messages(small)}
+    got = [(r["topic"], r["offset"]) for r in sj.topic_subscribe(spark, split).collect()]
+    assert len(got) == len(want) and set(got) == want
+    outcomes = sj.stream_apply_lenient(spark, split).collect()
+    got = {(r["topic"], r["offset"]): (r["outcome"], r["reason"]) for r in outcomes}
+    assert len(outcomes) == len(got) and got == _lenient_model(small)
+
+
 def test_restart_gives_the_same_result(spark, base):
     got = sj.stream_restart_recovery(spark, base)
     assert got.count() == got.select("topic", "offset").distinct().count()
