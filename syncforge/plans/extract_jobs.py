@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +154,15 @@ def multi_table_extract(spark: SparkSession, base: str, as_of: dt.datetime = DEF
     return spark.createDataFrame(counts, "topic string, messages bigint")
 
 
+def _marked_before(spark: SparkSession, path: str) -> DataFrame | None:
+    """The marked site table that an earlier attempt finished writing, if there is one."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | None,
                publish=None) -> dict[str, DataFrame]:
     """One extract cycle over every shipped table.
@@ -161,7 +171,8 @@ def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime
     marked rows are the same), publish to the table's topic, and only then
     mark the sent rows synced, writing the marked site table.  Tables are
     isolated: after a failure the next table still runs, and all failures are
-    raised together at the end.  Returns the written site tables keyed by
+    raised together at the end.  Tables that an earlier attempt into the same
+    folder has marked are not sent again.  Returns the written site tables keyed by
     source name, plus ``_messages``.
     """
     publish = publish or (lambda msgs: topic_io.publish_to_folder(msgs, f"{out_dir}/topics"))
@@ -169,6 +180,10 @@ def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime
     failures = []
     sent_all = None
     for spec in SITE_TABLES:
+        path = f"{out_dir}/sites/{spec.source}.parquet"
+        if (marked := _marked_before(spark, path)) is not None:
+            results[spec.source] = marked
+            continue
         try:
             table = site_table(spark, base, spec.source)
             rows = ex.select_pending(table, spec, as_of) if as_of is not None else \
@@ -176,8 +191,8 @@ def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime
             msgs = cut_lineage(ex.to_messages(rows, spec))
             publish(msgs)
             marked = ex.mark_synced(table, msgs, table.columns[0])
-            marked.write.mode("overwrite").parquet(f"{out_dir}/sites/{spec.source}.parquet")
-            results[spec.source] = spark.read.parquet(f"{out_dir}/sites/{spec.source}.parquet")
+            marked.write.mode("overwrite").parquet(path)
+            results[spec.source] = spark.read.parquet(path)
             sent_all = msgs if sent_all is None else sent_all.unionByName(msgs)
         except Exception as exc:  # keep the cycle going for the other tables
             exc.add_note(f"while sending {spec.source}")

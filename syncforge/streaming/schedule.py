@@ -20,15 +20,16 @@ def sync_on_schedule(spark: SparkSession, tables: str, out_dir: str, every_secon
     """Run an extract cycle every ``every_seconds`` (``cycles`` times, or until stopped).
 
     ``as_of`` defaults to the trigger's wall-clock time.  Each cycle reads the
-    site tables as the previous cycle left them.
+    site tables as the previous cycle left them, which the number of the cycle
+    tells, also after a restart.  A cycle in which a table failed stops the
+    schedule; started again, it repeats the cycle for the tables not yet marked.
     """
-    state = {"tables": tables, "n": 0}
+    state = {"n": 0}
 
     def one_cycle(_: DataFrame, batch_id: int) -> None:
         run_as_of = as_of or dt.datetime.now()
-        written = sync_cycle(spark, state["tables"], f"{out_dir}/cycle={batch_id}", run_as_of)
-        if all(not k.endswith(":error") for k in written):
-            state["tables"] = f"{out_dir}/cycle={batch_id}/sites"
+        before = f"{out_dir}/cycle={batch_id - 1}/sites" if batch_id else tables
+        sync_cycle(spark, before, f"{out_dir}/cycle={batch_id}", run_as_of)
         state["n"] += 1
 
     query = (spark.readStream.format("rate").option("rowsPerSecond", 1).load()

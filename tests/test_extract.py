@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+import os
 
 import model
+import pytest
 from pyspark.sql import functions as F
 
 from syncforge.functions.codec import with_decoded
@@ -11,6 +13,7 @@ from syncforge.operators import extract as ex
 from syncforge.plans import central_jobs as cj
 from syncforge.plans import extract_jobs as ej
 from syncforge.plans.common import DEFAULT_AS_OF
+from syncforge.sources import topics
 from syncforge.specs import REGISTRY, SITE_TABLES
 
 AS_OF = DEFAULT_AS_OF
@@ -146,3 +149,20 @@ def test_roundtrip_merge(spark, base):
             central[k] = r
     got = {(r["OrderID"], r["LocationID"]): r.asDict() for r in cj.orders_roundtrip_sync(spark, base).collect()}
     assert got == central
+
+
+def test_an_unreadable_table_stops_no_other_and_a_second_attempt_sends_only_the_rest(spark, small, tmp_path):
+    tables, out = tmp_path / "tables", tmp_path / "out"
+    tables.mkdir()
+    for name in os.listdir(small):
+        if name != "lab_orders.parquet":
+            os.symlink(os.path.join(small, name), tables / name)
+    with pytest.raises(ExceptionGroup) as failed:
+        ej.sync_cycle(spark, str(tables), str(out), DEFAULT_AS_OF)
+    assert len(failed.value.exceptions) == 1
+    sent = topics.read_published(spark, f"{out}/topics").groupBy("topic").count().collect()
+    os.symlink(os.path.join(small, "lab_orders.parquet"), tables / "lab_orders.parquet")
+    ej.sync_cycle(spark, str(tables), str(out), DEFAULT_AS_OF)
+    after = {r[0]: r[1] for r in topics.read_published(spark, f"{out}/topics").groupBy("topic").count().collect()}
+    assert {r[0]: r[1] for r in sent} == {t: n for t, n in after.items() if t != "dbo.Orders"}
+    assert after["dbo.Orders"] > 0
