@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from syncforge.operators import liveness as lv
 from syncforge.plans.common import DEFAULT_AS_OF, DEFAULT_TIMEOUT, decoded_heartbeats, site_table
@@ -66,6 +67,13 @@ def dead_site_alerts(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     return lv.dead_site_alerts(monitored, _status(spark, base), _heartbeats(spark, base), as_of)
 
 
+def heartbeat_site_rollup(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Producers alive and dead at ``as_of`` per site, by the site text that the status table holds."""
+    return liveness_state(spark, base, as_of, timeout).groupBy("location_id").agg(
+        F.count_if(F.col("status") == 1).alias("alive"), F.count_if(F.col("status") == 0).alias("dead"))
+
+
 def producer_outages_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
                            timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     return lv.outages(_heartbeats(spark, base), timeout, as_of)

@@ -93,3 +93,12 @@ def test_quarantine_reasons(spark, base):
             want[r["offset"]] = "bad timestamp"
     got = {r["offset"]: r["reason"] for r in lj.heartbeat_quarantine(spark, base).collect()}
     assert got == want
+
+
+def test_site_rollup_counts_every_producer(spark, base):
+    want = {}
+    for r in lj.liveness_state(spark, base).collect():
+        alive, dead = want.get(r["location_id"], (0, 0))
+        want[r["location_id"]] = (alive + (r["status"] == 1), dead + (r["status"] == 0))
+    got = {r["location_id"]: (r["alive"], r["dead"]) for r in lj.heartbeat_site_rollup(spark, base).collect()}
+    assert got == want and sum(map(sum, got.values())) > 0
