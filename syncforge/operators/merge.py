@@ -75,7 +75,7 @@ def latest_outcomes(messages: DataFrame, key: list[str], order: str = "offset",
 
 # --------------------------------------------------------------- status guard
 
-def _effective_status(status: Column, status_present: Column) -> Column:
+def effective_status(status: Column, status_present: Column) -> Column:
     """The status compared by the guard: absent counts as 0, an explicit null is no value."""
     return F.when(status_present & status.isNull(), F.lit(None)).otherwise(
         F.coalesce(status, F.lit(0)))
@@ -94,7 +94,7 @@ def status_guard_state(messages: DataFrame, key: list[str], columns: list[str],
     rows = _rows(messages, columns, order, stored,
                  extra=[F.col(present).alias("_present")],
                  stored_extra=[F.lit(True).alias("_present")])
-    eff = _effective_status(F.col(status), F.col("_present"))
+    eff = effective_status(F.col(status), F.col("_present"))
     rank = F.when(eff.isNotNull(), F.struct(eff.alias("s"), (-F.col("_ord")).alias("o")))
     agg = rows.groupBy(*key).agg(
         F.min_by(F.struct(*columns), "_ord").alias("_first"),
@@ -161,7 +161,7 @@ def status_guard_outcomes(messages: DataFrame, key: list[str], order: str = "off
                              F.col(status).alias("_status"), F.lit(True).alias("_present"),
                              F.lit(False).alias("_msg"))
         rows = known.select(*rows.columns).unionByName(rows)
-    rows = rows.withColumn("_eff", _effective_status(F.col("_status"), F.col("_present")))
+    rows = rows.withColumn("_eff", effective_status(F.col("_status"), F.col("_present")))
     scanned = _prefix_max_before(rows, key, "_eff", span)
     is_first = F.col("_ord") == F.col("_key_first")
     outcome = (F.when(is_first, F.lit(INSERT))

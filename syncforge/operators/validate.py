@@ -27,7 +27,7 @@ def routed(topic: Column | None = None) -> Column:
     return F.coalesce(topic.isin(list(REGISTRY)), F.lit(False))
 
 
-def _per_topic(build, specs=None) -> Column:
+def per_topic(build, specs=None) -> Column:
     """CASE over topics of a per-spec expression (null for other topics)."""
     specs = list(REGISTRY.values()) if specs is None else specs
     expr = None
@@ -159,7 +159,7 @@ def skip_synced_or_deleted(decoded: DataFrame) -> DataFrame:
     topics = [t for t, s in REGISTRY.items() if s.rule in ("version_log", BUSINESS_KEY)]
     specs = [REGISTRY[t] for t in topics]
     return (decoded.where(F.col("valid") & F.col("topic").isin(topics))
-            .select("topic", "offset", _per_topic(apply_flag, specs).alias("apply")))
+            .select("topic", "offset", per_topic(apply_flag, specs).alias("apply")))
 
 
 _AUDITED = ["Result", "ResultReceivedDate", "CreatedDate"]

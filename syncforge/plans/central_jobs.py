@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncforge.functions.codec import with_decoded
+from syncforge.functions.codec import iso_text, with_decoded
 from syncforge.operators import merge as m
 from syncforge.operators import validate as v
 from syncforge.operators.extract import mark_synced, select_pending, select_snapshot, to_messages
-from syncforge.plans.common import DEFAULT_AS_OF, decoded_changes, site_table, spec, typed_frame
+from syncforge.plans.common import (ADMIN_CHANGES, DEFAULT_AS_OF, decoded_changes, site_table, spec,
+                                    typed_frame)
 from syncforge.session import cut_lineage, run_dir
 from syncforge.sources import sinks
-from syncforge.specs import BUSINESS_KEY, SITE_BY_TOPIC, TableSpec
+from syncforge.specs import BUSINESS_KEY, SITE_BY_TOPIC, TS, TableSpec
 
 ORDERS = "dbo.Orders"
+ADMIN_TOPICS = ["dbo.Users", "dbo.ProductAuth_Table", "dbo.ExtTestCodeConfiguration", "dbo.KafkaBrokerStatus"]
 
 
 def accepted(spark: SparkSession, base: str, topic: str, deduplicate: bool = True
@@ -26,7 +29,8 @@ def accepted(spark: SparkSession, base: str, topic: str, deduplicate: bool = Tru
     return v.accepted_records(decoded_changes(spark, base, [topic], deduplicate), s)
 
 
-def _central_orders(spark: SparkSession, base: str) -> DataFrame:
+def central_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The central copy of the orders before the messages, with its registered types."""
     return typed_frame(site_table(spark, base, "central_orders"), spec(ORDERS))
 
 
@@ -39,7 +43,7 @@ def merge_latest(spark: SparkSession, base: str, topic: str) -> DataFrame:
 def key_lookup(spark: SparkSession, base: str) -> DataFrame:
     s = spec(ORDERS)
     msgs = accepted(spark, base, ORDERS).select("offset", *s.key_cols)
-    return m.key_lookup(msgs, _central_orders(spark, base), s.key_cols) \
+    return m.key_lookup(msgs, central_orders(spark, base), s.key_cols) \
         .select("offset", "OrderID", "LocationID", "found", "stored_status")
 
 
@@ -56,14 +60,14 @@ def guarded_outcomes(spark: SparkSession, base: str, topic: str, stored: DataFra
 
 
 def apply_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return guarded_outcomes(spark, base, ORDERS, _central_orders(spark, base))
+    return guarded_outcomes(spark, base, ORDERS, central_orders(spark, base))
 
 
 def orders_central_merge(spark: SparkSession, base: str) -> DataFrame:
     """Central orders after the order messages, under the status guard."""
     s = spec(ORDERS)
     return m.status_guard_state(accepted(spark, base, ORDERS, False), s.key_cols, s.names,
-                                stored=_central_orders(spark, base))
+                                stored=central_orders(spark, base))
 
 
 def upsert_status_guard(spark: SparkSession, base: str) -> DataFrame:
@@ -95,6 +99,28 @@ def qc_integration_merge(spark: SparkSession, base: str) -> DataFrame:
     return merge_latest(spark, base, "dbo.QCIntegrationTable")
 
 
+def stored_text(s: TableSpec) -> Column:
+    """Map from each registered column to its stored value as text; nulls keep their entry."""
+    members = [(F.lit(c), iso_text(F.col(c)) if t == TS else F.col(c).cast("string")) for c, t in s.columns]
+    return F.create_map(*[x for member in members for x in member])
+
+
+def admin_tables_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Central users, authorised installations, test codes and broker status, one table each.
+
+    Returns the rows of all four tables, with their values as text.
+    """
+    out = run_dir(spark, "admin_tables")
+    log, rows = site_table(spark, base, ADMIN_CHANGES), []
+    for s in map(spec, ADMIN_TOPICS):
+        msgs = v.accepted_records(with_decoded(log.where(F.col("topic") == s.topic)), s)
+        sinks.write_version(m.latest_state(msgs, s.key_cols, s.names), f"{out}/{s.table}", 0)
+        table = sinks.read_version(spark, f"{out}/{s.table}", s.ddl)
+        rows.append(table.select(F.lit(s.topic).alias("topic"), F.col(s.first_col).alias("pk"),
+                                 "LocationID", stored_text(s).alias("fields")))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def upsert_version_log(spark: SparkSession, base: str) -> DataFrame:
     s = spec("dbo.AppVersionLog")
     return m.version_log_state(accepted(spark, base, s.topic, False), s.key_cols, s.names)
@@ -133,7 +159,7 @@ def partitioned_central_write(spark: SparkSession, base: str) -> DataFrame:
     """
     s = spec(ORDERS)
     table_dir = run_dir(spark, "central_orders_by_site")
-    central = _central_orders(spark, base)
+    central = central_orders(spark, base)
     sites = [r[0] for r in central.select("LocationID").distinct().collect()]
     sinks.write_site_partitions(central, table_dir, 0, "LocationID", sites)
 
@@ -179,7 +205,7 @@ def merge_site_messages(spark: SparkSession, base: str, messages: DataFrame) ->
                           F.lit(None).cast("timestamp_ntz").alias("timestamp"))
     decoded = with_decoded(env)
     msgs = v.accepted_records(decoded, s)
-    return m.status_guard_state(msgs, s.key_cols, s.names, stored=_central_orders(spark, base))
+    return m.status_guard_state(msgs, s.key_cols, s.names, stored=central_orders(spark, base))
 
 
 def orders_roundtrip_sync(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF

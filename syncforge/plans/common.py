@@ -22,6 +22,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 3, 15, 0, 0, 0)
 DEFAULT_TIMEOUT = 60.0
 
 CHANGES = "change_messages"
+ADMIN_CHANGES = "admin_messages"
 HEARTBEATS = "heartbeat_messages"
 
 

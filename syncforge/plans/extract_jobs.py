@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncforge.functions.codec import with_decoded
 from syncforge.operators import extract as ex
-from syncforge.plans.common import DEFAULT_AS_OF, site_table
+from syncforge.operators import validate as v
+from syncforge.plans.common import CHANGES, DEFAULT_AS_OF, site_table
 from syncforge.session import cut_lineage, run_dir
 from syncforge.sources import topics as topic_io
 from syncforge.specs import SITE_BY_TOPIC, SITE_TABLES, ExtractSpec
@@ -259,6 +262,23 @@ def extract_restart(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT
     return topic_io.read_published(spark, f"{out}/topics")
 
 
+def lost_rows_resend(spark: SparkSession, base: str) -> DataFrame:
+    """Send again the rows that are marked as sent although no message of theirs reached the log.
+
+    Any readable message with the row's key and site proves delivery, also one
+    with older values.  Returns the keys of the rows that were sent.
+    """
+    log = site_table(spark, base, CHANGES).where(F.col("topic").isin([s.topic for s in SITE_TABLES]))
+    delivered = with_decoded(log).where("valid").select(
+        "topic", v.any_pk().alias("pk"), v.any_location().alias("LocationID")).distinct()
+    marked = [ex.to_messages(ex.select_snapshot(site_table(spark, base, s.source), s).where("IsSync = 1"), s)
+              for s in SITE_TABLES]
+    lost = reduce(DataFrame.unionByName, marked).join(delivered, ["topic", "pk", "LocationID"], "left_anti")
+    topics = f"{run_dir(spark, 'lost_rows_resend')}/topics"
+    topic_io.publish_to_folder(lost, topics)
+    return topic_io.read_published(spark, topics).select("topic", "pk", "LocationID")
+
+
 def topic_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish every site order to ``dbo.Orders`` and return what was written."""
     spec = SITE_BY_TOPIC["dbo.Orders"]

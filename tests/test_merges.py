@@ -33,7 +33,7 @@ def test_apply_outcomes_equal_sequential_fold(spark, base):
 def test_outcomes_rebuild_the_same_state(spark, base):
     spec = REGISTRY["dbo.Orders"]
     msgs = cj.accepted(spark, base, spec.topic)
-    central = cj._central_orders(spark, base)
+    central = cj.central_orders(spark, base)
     labelled = m.status_guard_outcomes(msgs, spec.key_cols, stored=central)
     rebuilt = m.state_from_outcomes(labelled, spec.key_cols, spec.names, stored=central)
     direct = cj.orders_central_merge(spark, base)
@@ -43,7 +43,7 @@ def test_outcomes_rebuild_the_same_state(spark, base):
 def test_small_chunks_give_the_same_outcomes(spark, base):
     spec = REGISTRY["dbo.Orders"]
     msgs = cj.accepted(spark, base, spec.topic)
-    central = cj._central_orders(spark, base)
+    central = cj.central_orders(spark, base)
     wide = m.status_guard_outcomes(msgs, spec.key_cols, stored=central)
     narrow = m.status_guard_outcomes(msgs, spec.key_cols, stored=central, span=7)
     cols = ["offset", "outcome", "reason"]
@@ -84,7 +84,7 @@ def test_split_batches_give_the_same_table(spark, base):
     """Applying the messages in ordered batches equals applying them at once."""
     spec = REGISTRY["dbo.Orders"]
     msgs = cj.accepted(spark, base, spec.topic)
-    state = cj._central_orders(spark, base)
+    state = cj.central_orders(spark, base)
     for part in range(3):
         batch = msgs.where(F.floor(F.col("offset") / 500) == part)
         state = m.status_guard_state(batch, spec.key_cols, spec.names, stored=state)
