@@ -232,33 +232,16 @@ def mark_synced(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_
     return ex.mark_synced(table, sent, "ResultID").select("ResultID", "LocationID", "IsSync")
 
 
-def extract_restart(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
-                    ) -> DataFrame:
-    """Resume a cycle stopped part-way: rows sent before the stop are not sent again.
+def extract_restart(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """Finish the extract cycle that stopped part-way in folder ``out``; a new folder gets a whole cycle.
 
-    The first attempt publishes the first tables and stops; the resumed
-    cycle runs over the site tables as the first attempt left them, so
-    rows it marked are no longer pending.  Returns every published message
-    with the attempt that sent it.
+    Tables that the earlier attempt marked are not sent again.  A table whose
+    attempt stopped between sending and marking is, as nothing tells whether
+    all its messages left.  Returns every message published so far.
     """
-    out = run_dir(spark, "extract_restart")
-    first_tables = SITE_TABLES[:2]
-    sites = {}
-    for spec in SITE_TABLES:
-        sites[spec.source] = site_table(spark, base, spec.source)
-    # First attempt: stops after the first two tables.
-    for spec in first_tables:
-        table = sites[spec.source]
-        msgs = cut_lineage(ex.to_messages(ex.select_pending(table, spec, as_of), spec))
-        topic_io.publish_to_folder(msgs.withColumn("attempt", F.lit(1)), f"{out}/topics")
-        ex.mark_synced(table, msgs, table.columns[0]).write.mode("overwrite").parquet(
-            f"{out}/sites/{spec.source}.parquet")
-        sites[spec.source] = spark.read.parquet(f"{out}/sites/{spec.source}.parquet")
-    # Resumed attempt: every table, from the marked state.
-    for spec in SITE_TABLES:
-        table = sites[spec.source]
-        msgs = cut_lineage(ex.to_messages(ex.select_pending(table, spec, as_of), spec))
-        topic_io.publish_to_folder(msgs.withColumn("attempt", F.lit(2)), f"{out}/topics")
+    out = out or run_dir(spark, "extract_restart")
+    sync_cycle(spark, base, out, as_of)
     return topic_io.read_published(spark, f"{out}/topics")
 
 
