@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-
 SHINGLE_WORDS = 5
 BIN_BITS, LOW_BITS = 7, 4
 BINS = 1 << BIN_BITS
@@ -112,8 +110,8 @@ def _with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     placed = docs.join(F.broadcast(firsts), F.col("order") == F.col("first"), "left").withColumn(
         "at", F.explode(F.when(F.col("first").isNull(), F.array(home)).otherwise(F.array(home, guest))))
     following = Window.partitionBy("at.group").orderBy("at.guest", "order", "text")
-    for c in columns:
-        placed = placed.withColumn(f"next_{c}", F.lead(c).over(following))
+    # All in one select: a window of its own for each column would shuffle the texts again.
+    placed = placed.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
     return placed.where("not at.guest").drop("order", "group", "first", "guest_of", "at")
 
 
