@@ -26,6 +26,7 @@ from syncforge.operators import merge as m
 from syncforge.operators import validate as v
 from syncforge.operators.ordering import global_rank
 from syncforge.sources import sinks
+from syncforge.sources.tables import ENVELOPE_DDL
 from syncforge.specs import (BUSINESS_KEY, OPERATIONAL_TOPICS, REGISTRY, STATUS_GUARD,
                              VERSION_LOG, TableSpec)
 
@@ -145,12 +146,19 @@ def _not_seen(batch: DataFrame, batch_id: int, outcomes: str, ddl: str) -> DataF
 
 ATOMIC_BATCH = 200
 ATOMIC_DDL = "batch bigint, topic string, `offset` bigint, outcome string"
+QUARANTINE_DDL = ("batch bigint, topic string, `offset` bigint, `timestamp` timestamp_ntz, "
+                  "reason string, value binary")
 QUARANTINED = "quarantined"
 
 
 @dataclass
 class OperationalConsumer:
-    """Applies the operational topics in batches of ``batch_size`` messages."""
+    """Applies the operational topics in batches of ``batch_size`` messages.
+
+    Messages that don't fill a batch wait for the next micro-batch, so the size
+    of micro-batches never changes the result.  :meth:`finish` applies the last,
+    shorter batch once the log has ended.
+    """
 
     out_dir: str
     batch_size: int = ATOMIC_BATCH
@@ -171,13 +179,26 @@ class OperationalConsumer:
         last = sinks.last_commit(spark, f"{self.out_dir}/numbering", before=batch_id)
         return 0 if last is None else int(last[1].get("batches", 0))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def finish(self, spark: SparkSession) -> None:
+        """Apply the waiting messages as the last batch.  No message may follow."""
+        last = sinks.last_commit(spark, f"{self.out_dir}/waiting")
+        if last is not None:
+            self.process(spark.createDataFrame([], ENVELOPE_DDL), last[0] + 1, ended=True)
+
+    def process(self, batch: DataFrame, batch_id: int, ended: bool = False) -> None:
         spark = batch.sparkSession
-        msgs = with_decoded(_not_seen(batch, batch_id, f"{self.out_dir}/outcomes", ATOMIC_DDL)) \
-            .where(F.col("topic").isin(OPERATIONAL_TOPICS))
-        msgs = v.with_reason(msgs)
+        batch = batch.where(F.col("topic").isin(OPERATIONAL_TOPICS))
+        msgs = _not_seen(batch, batch_id, f"{self.out_dir}/outcomes", ATOMIC_DDL)
+        waiting = sinks.read_version(spark, f"{self.out_dir}/waiting", ENVELOPE_DDL, before=batch_id)
+        if waiting is not None:
+            msgs = msgs.unionByName(waiting).dropDuplicates(["topic", "offset"])
         first_batch = self._batches_before(spark, batch_id)
-        ranked = global_rank(msgs, ["timestamp", "topic", "offset"])
+        ranked = global_rank(v.with_reason(with_decoded(msgs)), ["timestamp", "topic", "offset"])
+        if not ended:
+            whole = ranked.count() // self.batch_size * self.batch_size
+            sinks.write_version(ranked.where(F.col("rank") >= whole).select(*batch.columns),
+                                f"{self.out_dir}/waiting", batch_id)
+            ranked = ranked.where(F.col("rank") < whole)
         ranked = ranked.withColumn(
             "batch", F.floor(F.col("rank") / self.batch_size).cast("bigint") + first_batch + 1)
         # A batch fails when any of its messages is invalid.  Batches are
@@ -205,8 +226,9 @@ class OperationalConsumer:
         for part in outcome_parts[1:]:
             outcomes = outcomes.unionByName(part)
         sinks.write_version(outcomes, f"{self.out_dir}/outcomes/b{batch_id}", batch_id)
-        sinks.write_version(ranked.where(F.col("reason").isNotNull())
-                            .select("batch", "topic", "offset", "reason", "value"),
+        # Failed batches are kept whole, so they can be applied once corrected.
+        sinks.write_version(ranked.where("_failed")
+                            .select("batch", "topic", "offset", "timestamp", "reason", "value"),
                             f"{self.out_dir}/quarantine/b{batch_id}", batch_id)
         n_batches = ranked.agg(F.max("batch")).first()[0]
         if not sinks.is_committed(spark, f"{self.out_dir}/numbering", batch_id):
@@ -217,6 +239,10 @@ class OperationalConsumer:
     def outcomes(self, spark: SparkSession) -> DataFrame:
         return _committed_union(spark, f"{self.out_dir}/outcomes", ATOMIC_DDL)
 
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """Every message of the failed batches; ``reason`` is null for the valid ones."""
+        return _committed_union(spark, f"{self.out_dir}/quarantine", QUARANTINE_DDL)
+
 
 def _apply_operational(recs: DataFrame, spec: TableSpec, stored: DataFrame | None
                        ) -> tuple[DataFrame, DataFrame]:

@@ -146,6 +146,7 @@ def _operational(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
     consumer = OperationalConsumer(out, batch_size)
     stream = log_stream(spark, base, CHANGES).where(F.col("topic").isin(OPERATIONAL_TOPICS))
     run_stream(stream, consumer.process, f"{out}/checkpoint")
+    consumer.finish(spark)  # an exported log ends with its last file
     return consumer
 
 
@@ -171,12 +172,21 @@ def ack_stream(spark: SparkSession, base: str) -> DataFrame:
         F.col("topic").alias("table"), "offset", "record_id", "location")
 
 
-def batch_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Messages per (batch, topic, outcome); ``failed`` marks quarantined batches."""
-    outcomes = stream_apply_atomic(spark, base)
-    return (outcomes.groupBy("batch", "topic", "outcome")
-            .agg(F.count(F.lit(1)).alias("messages"))
-            .withColumn("failed", F.col("outcome") == "quarantined"))
+def batch_summary(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> DataFrame:
+    """Messages per (batch, topic, outcome); ``failed`` marks quarantined batches.
+
+    The summary is stored beside the consumer's other tables, and so is an
+    alert for each failed batch with its number of messages and invalid ones.
+    """
+    consumer = _operational(spark, base, batch_size)
+    summary = (consumer.outcomes(spark).groupBy("batch", "topic", "outcome")
+               .agg(F.count(F.lit(1)).alias("messages"))
+               .withColumn("failed", F.col("outcome") == "quarantined"))
+    summary.write.parquet(f"{consumer.out_dir}/summary")
+    alerts = consumer.quarantined(spark).groupBy("batch").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("reason").alias("invalid"))
+    alerts.write.parquet(f"{consumer.out_dir}/alerts")
+    return spark.read.schema(summary.schema).parquet(f"{consumer.out_dir}/summary")
 
 
 # -------------------------------------------------------------- liveness

@@ -41,17 +41,18 @@ def test_lenient_consumer(spark, base):
     assert got == _lenient_model(base)
 
 
-def _split_log(spark, base, folder):
+def _split_log(spark, base, folder, by="offset"):
     """The tables of ``base``, with the change log in three files that repeat some rows of earlier ones."""
     for name in os.listdir(base):
         if name != "change_messages.parquet":
             os.symlink(os.path.join(base, name), folder / name)
     log = spark.read.parquet(os.path.join(base, "change_messages.parquet"))
-    cuts = [0, *log.approxQuantile("offset", [0.3, 0.7], 0), 1 << 60]
+    log = log.withColumn("_at", F.unix_micros(F.col("timestamp").cast("timestamp")) if by == "timestamp" else F.col(by))
+    cuts = [0, *log.approxQuantile("_at", [0.3, 0.7], 0), 1 << 60]
     for k in range(3):
-        part = log.where((F.col("offset") >= cuts[k]) & (F.col("offset") < cuts[k + 1]))
-        again = log.where((F.col("offset") < cuts[k]) & (F.col("offset") % 50 == 0))
-        part.unionByName(again).coalesce(1).write.mode("append").parquet(str(folder / "change_messages.parquet"))
+        part = log.where((F.col("_at") >= cuts[k]) & (F.col("_at") < cuts[k + 1]))
+        again = log.where((F.col("_at") < cuts[k]) & (F.col("offset") % 50 == 0))
+        part.unionByName(again).drop("_at").coalesce(1).write.mode("append").parquet(str(folder / "change_messages.parquet"))
         time.sleep(1.1)  # files are read in the order of their time
     return str(folder)
 
@@ -66,6 +67,17 @@ def test_a_log_in_several_files_gives_the_same_result(spark, small, tmp_path):
     assert len(outcomes) == len(got) and got == _lenient_model(small)
 
 
+def test_batches_do_not_depend_on_files(spark, small, tmp_path):
+    """A batch begun in one file goes on in the next, and failed batches are kept whole."""
+    consumer = sj._operational(spark, _split_log(spark, small, tmp_path, by="timestamp"), batch_size=7)
+    outcomes = consumer.outcomes(spark).collect()
+    got = {(r["topic"], r["offset"]): (r["batch"], r["outcome"]) for r in outcomes}
+    want = _atomic_model(small, 7)
+    assert len(outcomes) == len(got) and got == want
+    kept = {(r["topic"], r["offset"]): r["batch"] for r in consumer.quarantined(spark).collect()}
+    assert kept == {k: batch for k, (batch, outcome) in want.items() if outcome == "quarantined"}
+
+
 def test_restart_gives_the_same_result(spark, base):
     got = sj.stream_restart_recovery(spark, base)
     assert got.count() == got.select("topic", "offset").distinct().count()
