@@ -15,13 +15,24 @@ from syncforge.llm.simhash import without_near_duplicates
 from syncforge.llm.storage import stored
 
 
+# Bytes of texts that Spark hands to a Python worker at once; one longer text goes alone.
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep whole texts in Python workers from adding up to much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short, repeat themselves or consist of symbols."""
+    _bound_batches(spark)
     return docs.where(repetition("text")["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _bound_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -32,6 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
+    _bound_batches(spark)
     return packed(docs)
 
 
