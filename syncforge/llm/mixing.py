@@ -4,8 +4,8 @@ Each source gets a target number of words.  Within a source, documents have
 expected numbers of copies that add up to the target.  The whole part of that
 number is certain; for the rest, documents are ranked by the odds of a random
 number divided by the odds of their inclusion, and the first ones that fill
-the target are taken.  So the sample has a fixed size in words, although the
-documents' chances differ.
+the target are taken; one too long for what is left is passed over.  So the
+sample has a fixed size in words, although the documents' chances differ.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ TOTAL_SHARE, MOST_COPIES = 1.5, 2
 LENGTH_POWER = 0.25
 # Steps in which ranks are summed up before the rows at a cut are looked at one by one.
 STEPS = 4096
+CUTS = "array<struct<first: double, last: double, longest: double>>"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Mix:
     """What decides how often a document is taken: few rows a source."""
 
     copies: DataFrame  # mix_source, length_class, expected copies
-    sources: DataFrame  # mix_source, source_size, target, cut (the last rank taken), extra (a document taken besides)
+    sources: DataFrame  # mix_source, source_size, target, cuts (ranks and sizes taken), extra (a document taken besides)
 
 
 def n_words(text: Column | str) -> Column:
@@ -80,31 +81,70 @@ def _rank() -> Column:
     return F.when(chance > 1e-9, odds / (1 + odds))
 
 
-def _cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add to each source the rank up to which documents fill its target, and one that fills the last gap."""
-    certain = ranked.groupBy("mix_source").agg(F.sum(F.floor("expected") * F.col("size")).alias("certain"))
-    sources = _joined(sources, certain, "mix_source").withColumn(
-        "wanted", F.col("target") - F.coalesce("certain", F.lit(0))).drop("certain")
-    chancy = ranked.where("rank is not null").withColumn("step", F.floor(F.col("rank") * STEPS))
-    steps = chancy.groupBy("mix_source", "step").agg(F.sum("size").alias("words"))
+def _within(rank: Column, size: Column) -> Column:
+    """Whether a rank and a document's size lie in one of the source's ``cuts``."""
+    return F.coalesce(F.exists("cuts", lambda c: (rank >= c["first"]) & (rank <= c["last"]) & (size <= c["longest"])), F.lit(False))
+
+
+def _fitting(chances: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The next cut of each source, and the words it fills.
+
+    From the rank ``first`` on, documents no longer than ``gap`` are taken
+    until one no longer fits in what is left of it.
+    """
+    rows = (_joined(chances, gaps.select("mix_source", "first", "gap"), "mix_source")
+            .where((F.col("rank") >= F.col("first")) & (F.col("size") <= F.col("gap")))
+            .withColumn("step", F.floor(F.col("rank") * STEPS)))
+    steps = rows.groupBy("mix_source", "step", "first", "gap").agg(F.sum("words").alias("words"), F.max("rank").alias("top"))
     before = Window.partitionBy("mix_source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = _joined(steps.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))),
-                    sources.select("mix_source", "wanted"), "mix_source")
-    # The step in which a source's target is passed, then the rows of that step one by one.
-    last = stored(steps.where("before <= wanted and before + words > wanted"), "last_steps")
+    steps = (steps.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+             .withColumn("top_before", F.max("top").over(before)).where("before <= gap"))
+    # The last step that a source's gap reaches, then the rows of that step one by one.
+    last = stored(steps.groupBy("mix_source").agg(F.max(F.struct("step", "before", "top_before", "first", "gap")).alias("last"))
+                  .select("mix_source", "last.*"), "last_steps")
     upto = Window.partitionBy("mix_source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
-    rows = _joined(chancy, last.select("mix_source", F.col("step").alias("last"), "before", "wanted"), "mix_source")
-    fitting = (rows.where("step = last").withColumn("filled", F.col("before") + F.sum("size").over(upto))
-               .where("filled <= wanted").groupBy("mix_source")
-               .agg(F.max("rank").alias("rank"), F.max("filled").alias("filled")))
-    cuts = _joined(last.select("mix_source", "step", "before"), fitting, "mix_source").select(
-        "mix_source", F.coalesce("rank", F.col("step") / STEPS).alias("cut"), F.coalesce("filled", "before").alias("filled"))
-    sources = stored(_joined(sources, cuts, "mix_source").withColumn("cut", F.coalesce("cut", F.lit(1.0))), "cuts")
-    gaps = sources.select("mix_source", "cut", (F.col("wanted") - F.col("filled")).alias("gap"))
-    misfit = F.abs(F.col("size") - F.col("gap"))
-    extra = (_joined(chancy, gaps, "mix_source").where(F.col("rank") > F.col("cut")).where(misfit < F.col("gap"))
-             .groupBy("mix_source").agg(F.min(F.struct(misfit, "seed")).getField("seed").alias("extra")))
-    return _joined(sources, extra, "mix_source").select("mix_source", "source_size", "target", "cut", "extra")
+    ends = _joined(rows.select("mix_source", "step", "rank", "words", "gap"),
+                   last.select("mix_source", F.col("step").alias("last"), "before"), "mix_source")
+    ends = (ends.where("step = last").withColumn("filled", F.col("before") + F.sum("words").over(upto))
+            .where("filled <= gap").groupBy("mix_source").agg(F.max("rank").alias("rank"), F.max("filled").alias("filled")))
+    return _joined(last, ends, "mix_source").select(
+        "mix_source", F.coalesce("filled", "before").alias("filled"),
+        F.struct("first", F.coalesce("rank", "top_before").alias("last"), F.col("gap").alias("longest")).alias("cut"))
+
+
+def _left_over(chances: DataFrame, sources: DataFrame) -> DataFrame:
+    """Of the documents not taken: the ``first`` rank that fits a source's gap, and the document that fills it best."""
+    left = _joined(chances, sources.select("mix_source", "cuts", "gap"), "mix_source").where(~_within(F.col("rank"), F.col("size")))
+    misfit = F.abs(F.col("words") - F.col("gap"))
+    return (left.where(misfit < F.col("gap")).groupBy("mix_source")
+            .agg(F.min(F.when(F.col("words") <= F.col("gap"), F.col("rank"))).alias("first"),
+                 F.min(F.struct(misfit.alias("misfit"), "seed")).alias("best"))
+            .select("mix_source", "first", "best.misfit", F.col("best.seed").alias("extra")))
+
+
+def _cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add to each source the cuts in which documents fill its target, and one document that fills the last gap.
+
+    A document too long for what is left of a target is passed over, and later
+    ones are tried, until none fits or a single one fills the gap to the word.
+    """
+    certain = ranked.groupBy("mix_source").agg(F.sum(F.floor("expected") * F.col("size")).alias("certain"))
+    # Rows that agree in id and text have one rank, and fit only together.
+    chances = stored(ranked.where("rank is not null and size > 0").groupBy("mix_source", "seed", "rank", "size")
+                     .agg(F.sum("size").alias("words")), "chances")
+    sources = stored(_joined(sources, certain, "mix_source").select(
+        "mix_source", "source_size", "target", (F.col("target") - F.coalesce("certain", F.lit(0))).alias("gap"),
+        F.lit(0.0).alias("first"), F.expr(f"cast(array() as {CUTS})").alias("cuts")), "gaps")
+    unfilled = sources
+    while True:
+        found = _joined(sources.drop("first", "misfit", "extra"), _fitting(chances, unfilled), "mix_source")
+        taken = F.col("cut.last").isNotNull()
+        sources = stored(found.withColumn("cuts", F.when(taken, F.array_append("cuts", F.col("cut"))).otherwise(F.col("cuts")))
+                         .withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0))).drop("cut", "filled"), "gaps")
+        sources = stored(_joined(sources, _left_over(chances, sources), "mix_source"), "cuts")
+        unfilled = sources.where("first is not null and misfit >= 1")
+        if unfilled.isEmpty():
+            return sources.select("mix_source", "source_size", "target", "cuts", "extra")
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -136,7 +176,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share:
 def with_copies(measured: DataFrame, mix: Mix) -> DataFrame:
     """Add ``copies``, how often the mix takes each document, to rows with its measures."""
     df = _joined(_joined(measured, mix.copies, "mix_source", "length_class"), mix.sources, "mix_source")
-    chosen = F.coalesce((_rank() <= F.col("cut")) | (F.col("seed") == F.col("extra")), F.lit(False))
+    chosen = _within(_rank(), F.col("size")) | F.coalesce(F.col("seed") == F.col("extra"), F.lit(False))
     return df.withColumn("copies", (F.coalesce(F.floor("expected"), F.lit(0)) + chosen.cast("int")).cast("int"))
 
 

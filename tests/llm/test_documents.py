@@ -122,6 +122,15 @@ def test_mix_meets_targets(docs, rows):
     assert sum(len(words(t)) * n for t, n in copies.items()) == sum(r.taken for r in got)
 
 
+def test_mix_passes_over_documents_too_long_for_the_gap(spark):
+    rng = np.random.default_rng(7)
+    sizes = [(1000 * s + k, int(n), f"s{s}") for s in range(30) for k, n in enumerate([60_000, *rng.integers(20, 400, 300)])]
+    df = spark.createDataFrame(sizes, "doc_id long, n int, source string").withColumn("text", F.expr("repeat('w ', n)"))
+    df = df.union(df.where("doc_id % 1000 between 1 and 30"))  # some rows twice
+    got = mix_plan_table(df).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(got) == 30 and max(abs(r.taken - r.target) for r in got) < 100
+
+
 def test_packing_places_every_token_once(docs, rows):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = Counter()
