@@ -3,6 +3,11 @@
 Rolling hashes find the n-grams that occur more than once, for several n.
 What counts is how many characters of the text they cover, so one long copied
 passage weighs as much as many short ones.
+
+The longer a text, the more of its short n-grams occur again by chance.  They
+are therefore looked for within parts of a bounded number of words, and their
+share is the average over the whole text.  Long n-grams hardly recur by chance
+and are looked for in the whole text at once.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ MAX_LINE_SHARE = 0.30
 MAX_SYMBOLS_PER_WORD = 0.10
 MIN_WORDS = 20
 WINDOW = 8
+# Most words of a part in which n-grams shorter than ``WINDOW`` are looked for; parts of a text are equally long.
+PART_WORDS = 10_000
 MAX_WINDOW_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 
@@ -74,16 +81,22 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     last = np.cumsum(n_words)[text_of]  # the end of each word's text
 
     rolled, salt = ngram_hashes(words.hashes), mix(text_of)
+    n_parts = -(-n_words // PART_WORDS)
+    in_parts = n_parts.max(initial=0) > 1
+    if in_parts:
+        place = np.arange(len(text_of)) - (last - n_words[text_of])
+        part_salt = mix((np.cumsum(n_parts) - n_parts)[text_of] + place * n_parts[text_of] // n_words[text_of])
     at, share, in_windows = np.arange(len(text_of)), np.zeros(k), np.zeros(k, np.int64)
     failed = np.zeros(k, bool)
     for n, most in MAX_REPEATED_SHARE.items():
         # A run repeats only if the shorter run at its start repeats: ever fewer places are left.
         at = at[at + n <= last[at]]
         at = at[_repeated(ngrams(rolled, at, n) + salt[at])]
-        covered = _covered(at, n, len(text_of))
-        part = per_text(words.chars * covered) / np.maximum(word_chars, 1)
-        share = np.maximum(share, part)
-        failed |= part > most
+        counted = at[_repeated(ngrams(rolled, at, n) + part_salt[at])] if in_parts and n < WINDOW else at
+        covered = _covered(counted, n, len(text_of))
+        covered_share = per_text(words.chars * covered) / np.maximum(word_chars, 1)
+        share = np.maximum(share, covered_share)
+        failed |= covered_share > most
         if n == WINDOW:
             in_windows = per_text(covered)
 
@@ -103,7 +116,8 @@ def repetition(text: Column | str) -> Column:
     A null text counts as an empty one: no words, not kept.  Words are runs of
     anything but ASCII white space.  ``n_repeat_words`` counts the words in
     8-word windows that the text holds twice or more, the first one included;
-    ``repeated_share`` is the largest share of characters in repeated n-grams.
+    ``repeated_share`` is the largest share of characters in repeated n-grams,
+    short ones counted within parts of the text.
     """
     @F.arrow_udf(MEASURES)
     def measures(texts: pa.Array) -> pa.Array:

@@ -54,6 +54,16 @@ def test_repetition_measures(docs, rows):
     assert {r.kept for r in got if r.n_words in (200, 900)} == {True}
 
 
+def test_length_alone_does_not_reject_a_text(spark):
+    rng = np.random.default_rng(11)
+    words = [f"w{k}" for k in range(50)]
+    long = " ".join(rng.choice(words, 150_000))  # most of its 3-grams recur by chance, no long n-gram does
+    passage = " ".join(rng.choice(words, 30_000))
+    df = spark.createDataFrame([(1, long), (2, f"{passage} {passage}"), (3, "so it goes on and on " * 9000)], "doc_id long, text string")
+    got = {r.doc_id: r.m for r in df.select("doc_id", repetition("text").alias("m")).collect()}
+    assert {k: m.kept for k, m in got.items()} == {1: True, 2: False, 3: False}
+
+
 def print_of(text):
     w = words(lower(text))
     if not w:
