@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from syncforge.llm.components import components
 from syncforge.llm.hamming import near_links
-from syncforge.llm.storage import free_name, stored
+from syncforge.llm.storage import free_name, if_small, stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -74,15 +74,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that have the smallest ``doc_id`` of their component, one row each.
+    """One row of ``docs`` for each component: one that has its smallest ``doc_id``.
 
     Of rows without a ``doc_id``, one stays for each component that has no other.
     """
     found = stored(near_duplicates(docs, width, distance), "near_duplicates")
-    keep, key = free_name(docs, "kept_id"), free_name(docs, "kept_print")
-    ids = found.where("doc_id = component_id").select(F.col("doc_id").alias(keep))
-    named = docs.join(ids, F.col("doc_id") == F.col(keep), "left_semi").dropDuplicates(["doc_id"])
-    # Rows without an id are told apart by their fingerprint.
-    lone = found.where("component_id is null").groupBy("root").agg(F.min("fingerprint").alias(key)).drop("root")
-    nameless = docs.where("doc_id is null").withColumn(key, hex_digits(simhash("text", width)))
-    return named.unionByName(nameless.join(lone, key, "left_semi").dropDuplicates([key]).drop(key))
+    keep, key, own = (free_name(docs, name) for name in ("kept_id", "kept_print", "own_print"))
+    kept = found.where("doc_id <=> component_id").groupBy("root").agg(
+        F.min("doc_id").alias(keep), F.min("fingerprint").alias(key)).drop("root")
+    shared = if_small(stored(found.where("doc_id is not null").groupBy(F.col("doc_id").alias(keep))
+                             .agg((F.min("fingerprint") != F.max("fingerprint")).alias("shared"))
+                             .where("shared").select(keep), "shared_ids"))
+    named = docs.join(kept.select(keep).join(shared, keep, "left_anti"), F.col("doc_id") == F.col(keep), "left_semi")
+    # Rows without an id, or with one that different texts share, are told apart by their fingerprint.
+    unclear = docs.where("doc_id is null").unionByName(docs.join(shared, F.col("doc_id") == F.col(keep), "left_semi"))
+    unclear = unclear.withColumn(own, hex_digits(simhash("text", width))).join(
+        kept, F.col("doc_id").eqNullSafe(F.col(keep)) & (F.col(own) == F.col(key)), "left_semi")
+    return named.dropDuplicates(["doc_id"]).unionByName(unclear.dropDuplicates(["doc_id", own]).drop(own))

@@ -97,6 +97,14 @@ def test_near_duplicates(docs, rows):
     assert Counter(root[print_of(r.text)] for r in kept) == Counter(dict.fromkeys(least, 1))
 
 
+def test_texts_that_share_an_id_each_keep_a_row(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 5000, 80)) for _ in range(20)]
+    rows = [(k // 2, t) for k, t in enumerate(texts)] + [(100 + k, t) for k, t in enumerate(texts)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted(rows[:20])
+
+
 def test_links_of_hot_keys_in_blocks(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 6)
