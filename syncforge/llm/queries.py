@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncforge.llm.bpe import decoded, encoded
 from syncforge.llm.licenses import declared_licenses
 from syncforge.llm.minhash import fingerprints
 from syncforge.llm.mixing import mix_plan_table
 from syncforge.llm.packing import packed
 from syncforge.llm.repetition import repetition
+from syncforge.llm.resampling import scored
 from syncforge.llm.sharding import sharded
 from syncforge.llm.simhash import near_duplicates
+from syncforge.llm.storage import if_small, stored
 from syncforge.llm.token_counts import section_tokens
 from syncforge.llm.url_rules import judged
+from syncforge.llm.vector_codes import codebooks, coded
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -65,3 +71,27 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:
     """MinHash fingerprints of documents and of edited copies, and how alike they are."""
     return fingerprints(_table(spark, tables, "documents"))
+
+
+def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ids = encoded(_table(spark, tables, "documents").select("doc_id", "text"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                      F.sha2(decoded("ids"), 256).alias("decoded_sha256"))
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's code and error, with the error of its label and a digest of the codebooks."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    books = codebooks(vectors, "vec_id", "embedding")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = stored(coded(vectors, "embedding", books).select("vec_id", "label", "coded.code", "coded.error"), "codes")
+    errors = if_small(rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def resample_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document looks like the benchmark's texts, and which ones a draw takes."""
+    return scored(_table(spark, tables, "documents").select("doc_id", "text"), _table(spark, tables, "benchmark"))

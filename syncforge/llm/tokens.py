@@ -36,6 +36,8 @@ class Encoder:
         vocabulary = described["model"]["vocab"]
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in self._special}
         self._short = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._merged = tiktoken.Encoding("merged", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.tokens = {i: token for token, i in ranks.items()} | {t["id"]: t["content"].encode() for t in described["added_tokens"]}
         sizes = {i: len(token) for token, i in ranks.items()}
         sizes |= {t["id"]: len(t["content"].encode()) for t in described["added_tokens"]}
         self.byte_lengths = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
@@ -45,6 +47,14 @@ class Encoder:
             return self._library.encode(text, add_special_tokens=False).ids
         return self._short.encode_ordinary(text)
 
+    def merge(self, text: str) -> list[int]:
+        """Ids of a text that is merged as a whole, without splitting it first."""
+        return self._merged.encode_ordinary(text)
+
+    @property
+    def special(self) -> list[str]:
+        return self._special
+
 
 @lru_cache(maxsize=2)
 def encoder(folder: str | None = None) -> Encoder:
