@@ -117,6 +117,11 @@ def iso_text(ts: Column) -> Column:
         .otherwise(F.concat(head, F.lit("."), frac))
 
 
+def to_json_object(*members: Column | str) -> Column:
+    """JSON object of the given columns, with explicit nulls."""
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+
+
 def encode_row(df: DataFrame, columns: list[str] | None = None) -> Column:
     """JSON object of the given columns: explicit nulls, ISO wall times."""
     columns = columns if columns is not None else df.columns
@@ -125,4 +130,4 @@ def encode_row(df: DataFrame, columns: list[str] | None = None) -> Column:
         (iso_text(F.col(c)) if types[c] in ("timestamp_ntz", "timestamp") else F.col(c)).alias(c)
         for c in columns
     ]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return to_json_object(*members)

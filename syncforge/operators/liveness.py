@@ -39,11 +39,11 @@ def heartbeat_quarantine(decoded: DataFrame) -> DataFrame:
             .select("offset", "reason", "value"))
 
 
-def valid_heartbeats(decoded: DataFrame) -> DataFrame:
-    """Heartbeats able to update liveness, typed."""
+def valid_heartbeats(decoded: DataFrame, *more: str) -> DataFrame:
+    """Heartbeats able to update liveness, typed, with ``more`` of the message's own columns."""
     fields = F.col("fields")
     return (decoded.where(heartbeat_reason().isNull())
-            .select("offset",
+            .select("offset", *more,
                     field_text(fields, "producer_id").alias("producer_id"),
                     field_text(fields, "producer_name").alias("producer_name"),
                     field_text(fields, "location_id").alias("location_id"),
@@ -148,3 +148,47 @@ def outages(heartbeats: DataFrame, timeout_seconds: float, as_of: dt.datetime) -
                  .withColumn("seconds", seconds_between(wall_time(as_of), F.col("gap_start")))
                  .where(F.col("seconds") > float(timeout_seconds)))
     return closed.unionByName(open_gaps)
+
+
+def _followers(rows: DataFrame) -> DataFrame:
+    """Add ``next``: when the producer's next heartbeat arrived, and its time.
+
+    As with :func:`running_max_before`, a window runs within an hour of a
+    producer, and each hour knows the first heartbeat of the producer's next one.
+    """
+    turn, beat = F.struct("at", "offset"), F.struct("at", "last_heartbeat")
+    rows = rows.withColumn("hour", F.coalesce(F.floor(_micros(F.col("at")) / TIME_CHUNK_MICROS), F.lit(-1)))
+    rows = rows.withColumn("within", F.lead(beat).over(Window.partitionBy("producer_id", "hour").orderBy("at", "offset")))
+    hours = rows.groupBy("producer_id", "hour").agg(F.min_by(beat, turn).alias("first"))
+    hours = hours.withColumn("after", F.lead("first").over(Window.partitionBy("producer_id").orderBy("hour"))).drop("first")
+    return rows.join(hours, ["producer_id", "hour"]).withColumn("next", F.coalesce("within", "after")).drop("hour", "within", "after")
+
+
+def status_changes(status: DataFrame, heartbeats: DataFrame, as_of: dt.datetime, timeout_seconds: float) -> DataFrame:
+    """When each producer was declared dead or alive, by a monitor that sweeps on every full minute.
+
+    ``heartbeats`` have ``at``, the time they arrived; at equal times they come
+    before the sweep.  Sweeps run from the first arrival to ``as_of``.  A heartbeat decides
+    when its producer dies unless another one comes first, so each needs only
+    its follower, and no sweep has to be acted out.
+    """
+    beats = heartbeats.where(F.col("at") <= wall_time(as_of)).select("producer_id", "at", "offset", "last_heartbeat", F.lit(True).alias("alive"))
+    began = beats.agg(F.min("at")).first()[0]
+    stored = status.select("producer_id", "last_heartbeat", (F.col("status") == 1).alias("alive"))
+    if began is None:
+        return beats.select("producer_id", F.col("at").alias("changed_at"), F.lit(1).alias("status"), "last_heartbeat")
+    # Every producer starts with its stored status; one that is new starts without being alive.
+    starts = beats.select("producer_id").union(stored.select("producer_id")).distinct().join(stored, "producer_id", "left").select(
+        "producer_id", F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast("bigint").alias("offset"), "last_heartbeat",
+        F.coalesce("alive", F.lit(False)).alias("alive"))
+    minute = lambda t: F.date_trunc("minute", t).cast("timestamp_ntz")
+    one, limit = F.make_dt_interval(mins=F.lit(1)), F.make_dt_interval(secs=F.lit(float(timeout_seconds)))
+    at = F.coalesce("at", wall_time(began))
+    sweep = F.greatest(F.when(minute(at) == at, at).otherwise(minute(at) + one), minute(F.col("last_heartbeat") + limit) + one)
+    dies = F.col("alive") & (sweep <= wall_time(as_of)) & F.coalesce(sweep < F.col("next.at"), F.lit(True))
+    change = lambda t, to, last: F.struct(t.alias("changed_at"), F.lit(to).alias("status"), last.alias("last_heartbeat"))
+    dies = F.coalesce(dies, F.lit(False))
+    changes = F.array_compact(F.array(
+        F.when(dies, change(sweep, 0, F.col("last_heartbeat"))),
+        F.when((dies | ~F.col("alive")) & F.col("next").isNotNull(), change(F.col("next.at"), 1, F.col("next.last_heartbeat")))))
+    return _followers(starts.unionByName(beats)).select("producer_id", F.inline(changes))

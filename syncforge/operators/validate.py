@@ -79,11 +79,6 @@ def location_ok(spec: TableSpec) -> Column:
     return F.coalesce(loc != 0, F.lit(False))
 
 
-def keys_ok(spec: TableSpec) -> Column:
-    """Operational rule: the first column and the location column are non-null."""
-    return pk_value(spec).isNotNull() & location_value(spec).isNotNull()
-
-
 def apply_flag(spec: TableSpec) -> Column:
     """Skip rule: only unsynced records apply; mappings flagged deleted are skipped."""
     fields = F.col("fields")

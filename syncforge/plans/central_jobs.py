@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncforge.functions.codec import iso_text, with_decoded
 from syncforge.operators import merge as m
+from syncforge.operators import outcomes as oc
 from syncforge.operators import validate as v
 from syncforge.operators.extract import mark_synced, select_pending, select_snapshot, to_messages
 from syncforge.plans.common import (ADMIN_CHANGES, DEFAULT_AS_OF, decoded_changes, site_table, spec,
                                     typed_frame)
 from syncforge.session import cut_lineage, run_dir
-from syncforge.sources import sinks
+from syncforge.sources.parts import replace_partitions
 from syncforge.specs import BUSINESS_KEY, SITE_BY_TOPIC, TS, TableSpec
 
 ORDERS = "dbo.Orders"
@@ -49,14 +51,18 @@ def key_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def guarded_outcomes(spark: SparkSession, base: str, topic: str, stored: DataFrame | None
                      ) -> DataFrame:
-    """Status-guard outcomes of one topic's messages, including validation rejects."""
-    s = spec(topic)
-    decoded = decoded_changes(spark, base, [topic])
-    rejects = (v.with_reason(decoded, s).where(F.col("reason").isNotNull())
-               .select("offset", F.lit(m.REJECT).alias("outcome"), "reason"))
-    msgs = accepted(spark, base, topic)
-    labelled = m.status_guard_outcomes(msgs, s.key_cols, stored=stored)
-    return labelled.select("offset", "outcome", "reason").unionByName(rejects)
+    """Status-guard outcomes of one topic's messages, including validation rejects.
+
+    Messages are decoded once, to the few columns that decide.
+    """
+    columns = ["topic", "offset", "reason", "key", "status", "status_present"]
+    rows = cut_lineage(oc.addressed(decoded_changes(spark, base, [topic])).select(*columns))
+    if stored is not None:
+        key = F.array(*[F.col(c) for c in spec(topic).key_cols])
+        stored = stored.select(F.lit(topic).alias("topic"), key.alias("key"), F.col("DbStatus").alias("status"))
+    labelled = oc.clinical_outcomes(rows.where("reason is null").drop("reason"), stored)
+    rejects = rows.where("reason is not null").withColumn("outcome", F.lit(m.REJECT))
+    return labelled.select("offset", "outcome", "reason").unionByName(rejects.select("offset", "outcome", "reason"))
 
 
 def apply_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -114,8 +120,8 @@ def admin_tables_merge(spark: SparkSession, base: str) -> DataFrame:
     log, rows = site_table(spark, base, ADMIN_CHANGES), []
     for s in map(spec, ADMIN_TOPICS):
         msgs = v.accepted_records(with_decoded(log.where(F.col("topic") == s.topic)), s)
-        sinks.write_version(m.latest_state(msgs, s.key_cols, s.names), f"{out}/{s.table}", 0)
-        table = sinks.read_version(spark, f"{out}/{s.table}", s.ddl)
+        m.latest_state(msgs, s.key_cols, s.names).write.parquet(f"{out}/{s.table}")
+        table = spark.read.schema(s.ddl).parquet(f"{out}/{s.table}")
         rows.append(table.select(F.lit(s.topic).alias("topic"), F.col(s.first_col).alias("pk"),
                                  "LocationID", stored_text(s).alias("fields")))
     return reduce(DataFrame.unionByName, rows)
@@ -137,49 +143,47 @@ def upsert_business_key(spark: SparkSession, base: str) -> DataFrame:
     return business_key_state(accepted(spark, base, s.topic), s)
 
 
-def table_write(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
-    """Write the merged central orders as one committed version and read it back.
+# Parts that a site's central rows are spread over, by key.
+BUCKETS = 4
+_WHERE = ["site", "bucket"]
 
-    Writing the same batch id again is a no-op.
-    """
-    table_dir = run_dir(spark, "central_orders")
-    merged = orders_central_merge(spark, base)
-    sinks.write_version(merged, table_dir, batch_id)
-    sinks.write_version(merged, table_dir, batch_id)  # a replay changes nothing
-    return sinks.read_version(spark, table_dir)
+
+def _placed(rows: DataFrame, s: TableSpec, buckets: int) -> DataFrame:
+    """Add the partition that each row's key belongs to."""
+    return rows.withColumns({"site": F.col(s.location_col), "bucket": F.pmod(F.xxhash64(*s.key_cols), F.lit(buckets)).cast("int")})
 
 
-def partitioned_central_write(spark: SparkSession, base: str) -> DataFrame:
-    """Central orders stored by site; a batch rewrites only the sites it changed.
+def apply_to_partitions(spark: SparkSession, table: str, msgs: DataFrame, s: TableSpec, batch: str, buckets: int = BUCKETS) -> None:
+    """Merge a batch of status-guarded messages into a stored central table, rewriting only partitions that change.
 
-    The first commit stores ``central_orders`` as given.  The message batch
-    then finds its inserted or updated keys, re-merges only the sites those
-    keys belong to, and commits those site folders; untouched sites keep
-    their stored files.
+    The new partitions are written to the folder ``batch`` first.  A repeated
+    batch that finds them complete only puts them in place, so a stop halfway
+    loses nothing, and repeating the newest batch changes nothing.
     """
-    s = spec(ORDERS)
-    table_dir = run_dir(spark, "central_orders_by_site")
-    central = central_orders(spark, base)
-    sites = [r[0] for r in central.select("LocationID").distinct().collect()]
-    sinks.write_site_partitions(central, table_dir, 0, "LocationID", sites)
-
-    msgs = accepted(spark, base, ORDERS)
-    stored = _read_partitioned_orders(spark, table_dir)
-    outcomes = m.status_guard_outcomes(msgs, s.key_cols, stored=stored)
-    changed = outcomes.where(F.col("outcome").isin(m.INSERT, m.UPDATE))
-    touched = [r[0] for r in changed.select("LocationID").distinct().collect()]
-    if touched:
-        stored_touched = stored.where(F.col("LocationID").isin(touched))
-        merged = m.state_from_outcomes(changed.select(*s.names, "offset"), s.key_cols, s.names,
-                                       stored=stored_touched)
-        sinks.write_site_partitions(merged, table_dir, 1, "LocationID", touched)
-    return _read_partitioned_orders(spark, table_dir)
-
-
-def _read_partitioned_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    s = spec(ORDERS)
-    df = sinks.read_site_partitions(spark, table_dir, "LocationID", s.names)
-    return typed_frame(df, s)
+    columns = ", ".join([s.ddl, "site bigint", "bucket int"])
+    try:
+        spark.read.text(f"{batch}/_SUCCESS")
+    except AnalysisException:
+        stored = spark.read.schema(columns).parquet(table)
+        outcomes = m.status_guard_outcomes(msgs, s.key_cols, stored=stored)
+        changed = cut_lineage(_placed(outcomes.where(F.col("outcome").isin(m.INSERT, m.UPDATE)).select(*s.names, "offset"), s, buckets))
+        around = stored.join(F.broadcast(changed.select(*_WHERE).distinct()), _WHERE, "left_semi")
+        merged = m.latest_state(changed, s.key_cols, s.names, stored=around)
+        _placed(merged, s, buckets).write.mode("overwrite").parquet(batch)
+    replace_partitions(spark.read.schema(columns).parquet(batch), table, *_WHERE)
+
+
+def partitioned_central_write(spark: SparkSession, base: str, buckets: int = 1) -> DataFrame:
+    """Central orders stored by site, after the order messages rewrote the partitions that they changed."""
+    s, out = spec(ORDERS), run_dir(spark, "central_orders_by_site")
+    replace_partitions(_placed(central_orders(spark, base), s, buckets), f"{out}/table", *_WHERE)
+    apply_to_partitions(spark, f"{out}/table", accepted(spark, base, ORDERS), s, f"{out}/batches/0", buckets)
+    return spark.read.schema(s.ddl).parquet(f"{out}/table").select(*s.names)
+
+
+def table_write(spark: SparkSession, base: str) -> DataFrame:
+    """Central orders after a batch of messages, stored by site and key bucket and read back."""
+    return partitioned_central_write(spark, base, BUCKETS)
 
 
 def _site_order_messages(spark: SparkSession, base: str, as_of: dt.datetime | None
@@ -220,15 +224,15 @@ def orders_roundtrip_sync(spark: SparkSession, base: str, as_of: dt.datetime = D
     messages = cut_lineage(_site_order_messages(spark, base, as_of))
     merged = merge_site_messages(spark, base, messages)
     table_dir = run_dir(spark, "central_orders")
-    sinks.write_version(merged, table_dir, 0)
+    merged.write.parquet(f"{table_dir}/central")
     orders = site_table(spark, base, spec_x.source)
     mark_synced(orders, messages, "OrderID").write.parquet(f"{table_dir}/site_lab_orders")
-    return sinks.read_version(spark, table_dir)
+    return spark.read.schema(spec(ORDERS).ddl).parquet(f"{table_dir}/central")
 
 
 def snapshot_backfill_apply(spark: SparkSession, base: str) -> DataFrame:
     """Resend every eligible site order in full and merge it under the guard."""
     merged = merge_site_messages(spark, base, _site_order_messages(spark, base, None))
-    table_dir = run_dir(spark, "central_orders")
-    sinks.write_version(merged, table_dir, 0)
-    return sinks.read_version(spark, table_dir)
+    path = run_dir(spark, "central_orders")
+    merged.write.parquet(path)
+    return spark.read.schema(spec(ORDERS).ddl).parquet(path)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +13,9 @@ from syncforge.functions.codec import with_decoded
 from syncforge.operators import extract as ex
 from syncforge.operators import validate as v
 from syncforge.plans.common import CHANGES, DEFAULT_AS_OF, site_table
-from syncforge.session import cut_lineage, run_dir
+from syncforge.session import run_dir
 from syncforge.sources import topics as topic_io
+from syncforge.sources.parts import read_parts, write_part
 from syncforge.specs import SITE_BY_TOPIC, SITE_TABLES, ExtractSpec
 
 
@@ -157,92 +158,89 @@ def multi_table_extract(spark: SparkSession, base: str, as_of: dt.datetime = DEF
     return spark.createDataFrame(counts, "topic string, messages bigint")
 
 
-def _marked_before(spark: SparkSession, path: str) -> DataFrame | None:
-    """The marked site table that an earlier attempt finished writing, if there is one."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+_MESSAGES = "topic string, pk bigint, LocationID bigint, value string, cycle string, source string"
+_SENT = "topic string, pk bigint, LocationID bigint, cycle string, source string"
 
 
-def sync_cycle(spark: SparkSession, base: str, out_dir: str, as_of: dt.datetime | None,
-               publish=None) -> dict[str, DataFrame]:
-    """One extract cycle over every shipped table.
+def published(spark: SparkSession, out: str) -> DataFrame:
+    """The messages that extract cycles have put on the topics in ``out``."""
+    return read_parts(spark, f"{out}/topics", _MESSAGES)
 
-    For each table: extract once (materialised, so the published and the
-    marked rows are the same), publish to the table's topic, and only then
-    mark the sent rows synced, writing the marked site table.  Tables are
-    isolated: after a failure the next table still runs, and all failures are
-    raised together at the end.  Tables that an earlier attempt into the same
-    folder has marked are not sent again.  Returns the written site tables keyed by
-    source name, plus ``_messages``.
+
+def sent_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The log of sent rows: key, site and the cycle that sent them."""
+    return read_parts(spark, f"{out}/sent", _SENT)
+
+
+def sync_cycle(spark: SparkSession, table: Callable[[str], DataFrame], out: str, as_of: dt.datetime | None,
+               publish: Callable[..., None] = write_part) -> None:
+    """One extract cycle over every shipped table: publish pending rows, then log those that were published.
+
+    ``table`` reads a site table as it is now.  Rows that an earlier cycle has
+    logged aren't sent again, whatever their flag says.  Without ``as_of``
+    everything eligible is sent in full.  Tables are isolated: after a failure
+    the next one still runs, and all failures are raised together at the end.
+    A cycle that is repeated leaves out tables that it has logged and sends the others anew.
     """
-    publish = publish or (lambda msgs: topic_io.publish_to_folder(msgs, f"{out_dir}/topics"))
-    results: dict[str, DataFrame] = {}
+    cycle = as_of.isoformat() if as_of else "all"
+    sent = sent_rows(spark, out)
+    done = {r[0] for r in sent.where(F.col("cycle") == cycle).select("source").distinct().collect()}
     failures = []
-    sent_all = None
     for spec in SITE_TABLES:
-        path = f"{out_dir}/sites/{spec.source}.parquet"
-        if (marked := _marked_before(spark, path)) is not None:
-            results[spec.source] = marked
+        if spec.source in done:
             continue
         try:
-            table = site_table(spark, base, spec.source)
-            rows = ex.select_pending(table, spec, as_of) if as_of is not None else \
-                ex.select_snapshot(table, spec)
-            msgs = cut_lineage(ex.to_messages(rows, spec))
-            publish(msgs)
-            marked = ex.mark_synced(table, msgs, table.columns[0])
-            marked.write.mode("overwrite").parquet(path)
-            results[spec.source] = spark.read.parquet(path)
-            sent_all = msgs if sent_all is None else sent_all.unionByName(msgs)
+            live = table(spec.source)
+            rows = ex.select_pending(live, spec, as_of) if as_of else ex.select_snapshot(live, spec)
+            messages = ex.to_messages(rows, spec)
+            if as_of:
+                messages = messages.join(sent.where(F.col("cycle") != cycle), ["topic", "pk", "LocationID"], "left_anti")
+            publish(messages, f"{out}/topics", cycle=cycle, source=spec.source)
+            # Only what stands on the topic counts as sent.  A row without a key can't be marked.
+            written = published(spark, out).where((F.col("cycle") == cycle) & (F.col("source") == spec.source))
+            write_part(written.where("pk is not null").select("topic", "pk", "LocationID"), f"{out}/sent", cycle=cycle, source=spec.source)
         except Exception as exc:  # keep the cycle going for the other tables
             exc.add_note(f"while sending {spec.source}")
             failures.append(exc)
     if failures:
-        raise ExceptionGroup("tables failed; the others were sent and marked", failures)
-    results["_messages"] = sent_all
-    return results
+        raise ExceptionGroup("tables failed; the others were sent and logged", failures)
 
 
-def incremental_sync(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
-                     ) -> DataFrame:
-    """Run one cycle: publish pending rows, then mark them synced in the site tables.
+def with_marks(table: DataFrame, spec: ExtractSpec, sent: DataFrame) -> DataFrame:
+    """A site table with ``IsSync`` 1 on the rows that the log of sent rows names."""
+    return ex.mark_synced(table, sent.where(F.col("topic") == spec.topic), table.columns[0])
 
-    Returns the messages read back from the topic folder.
-    """
-    out = run_dir(spark, "incremental_sync")
-    sync_cycle(spark, base, out, as_of)
-    return topic_io.read_published(spark, f"{out}/topics")
+
+def _cycle(spark: SparkSession, base: str, out: str, as_of: dt.datetime | None) -> DataFrame:
+    sync_cycle(spark, lambda name: site_table(spark, base, name), out, as_of)
+    return published(spark, out).drop("cycle", "source")
+
+
+def incremental_sync(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Send pending rows of every table and log them; returns the messages read back from the topics."""
+    return _cycle(spark, base, run_dir(spark, "incremental_sync"), as_of)
 
 
 def snapshot_resend(spark: SparkSession, base: str) -> DataFrame:
-    out = run_dir(spark, "snapshot_resend")
-    sync_cycle(spark, base, out, None)
-    return topic_io.read_published(spark, f"{out}/topics")
+    """Send every eligible row in full, sent before or not."""
+    return _cycle(spark, base, run_dir(spark, "snapshot_resend"), None)
 
 
-def mark_synced(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
-                ) -> DataFrame:
-    """test_parameters after one incremental cycle marks its sent rows."""
-    spec = SITE_BY_TOPIC["dbo.Test_Parameters"]
-    table = site_table(spark, base, spec.source)
-    sent = ex.to_messages(ex.select_pending(table, spec, as_of), spec)
-    return ex.mark_synced(table, sent, "ResultID").select("ResultID", "LocationID", "IsSync")
+def mark_synced(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``test_parameters`` after a cycle: rows found on the topic are marked, and the marked table is stored."""
+    out, spec = run_dir(spark, "mark_synced"), SITE_BY_TOPIC["dbo.Test_Parameters"]
+    _cycle(spark, base, out, as_of)
+    with_marks(site_table(spark, base, spec.source), spec, sent_rows(spark, out)).write.parquet(f"{out}/{spec.source}")
+    return spark.read.parquet(f"{out}/{spec.source}").select("ResultID", "LocationID", "IsSync")
 
 
 def extract_restart(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     out: str | None = None) -> DataFrame:
     """Finish the extract cycle that stopped part-way in folder ``out``; a new folder gets a whole cycle.
 
-    Tables that the earlier attempt marked are not sent again.  A table whose
-    attempt stopped between sending and marking is, as nothing tells whether
-    all its messages left.  Returns every message published so far.
+    Returns every message published so far.
     """
-    out = out or run_dir(spark, "extract_restart")
-    sync_cycle(spark, base, out, as_of)
-    return topic_io.read_published(spark, f"{out}/topics")
+    return _cycle(spark, base, out or run_dir(spark, "extract_restart"), as_of)
 
 
 def lost_rows_resend(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from syncforge.operators import liveness as lv
 from syncforge.plans.common import DEFAULT_AS_OF, DEFAULT_TIMEOUT, decoded_heartbeats, site_table
+from syncforge.session import run_dir
 
 
 # The expected results as SQL over the stored status table, with the default run time
@@ -47,7 +48,10 @@ def producer_status_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heartbeat_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return lv.heartbeat_quarantine(decoded_heartbeats(spark, base))
+    """Write heartbeats that can't update liveness to a quarantine table and read it back."""
+    path = run_dir(spark, "heartbeat_quarantine")
+    lv.heartbeat_quarantine(decoded_heartbeats(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def heartbeat_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
@@ -67,6 +71,12 @@ def dead_site_alerts(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     return lv.dead_site_alerts(monitored, _status(spark, base), _heartbeats(spark, base), as_of)
 
 
+def liveness_history(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Every change of a producer's status up to ``as_of``, with the heartbeat that it then had."""
+    beats = lv.valid_heartbeats(decoded_heartbeats(spark, base), "timestamp").withColumnRenamed("timestamp", "at")
+    return lv.status_changes(_status(spark, base), beats, as_of, timeout)
+
+
 def heartbeat_site_rollup(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
                           timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """Producers alive and dead at ``as_of`` per site, by the site text that the status table holds."""

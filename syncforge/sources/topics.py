@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncforge.sources.tables import ENVELOPE_DDL
-
 
 def publish_to_folder(messages: DataFrame, folder: str) -> None:
     """Append messages to a topic folder.  The write job commits (and so
@@ -42,19 +40,6 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str,
     writer.save()
 
 
-def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
-    """Read an exported topic log (Parquet files of envelopes) as a stream.
-
-    The file source replays the log from its start; a checkpoint keeps the
-    files already read, so a restart resumes without loss or repeat.
-    """
-    reader = spark.readStream.schema(ENVELOPE_DDL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None
                  ) -> DataFrame:
@@ -68,12 +53,3 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
     df = reader.load()
     return df.select("key", "value", "topic", "partition", "offset",
                      F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
-
-
-def distinct_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated exports of one (topic, offset).
-
-    A broker never repeats an offset within a topic; exported logs may, so
-    the stream keeps the delivered (topic, offset) pairs as state.
-    """
-    return stream.dropDuplicates(["topic", "offset"])

@@ -149,10 +149,6 @@ HEARTBEAT_COLUMNS = (("producer_id", STR), ("producer_name", STR), ("location_id
                      ("timestamp", TS))
 
 
-def spec_for(topic: str) -> TableSpec:
-    return REGISTRY[topic]
-
-
 @dataclass(frozen=True)
 class ExtractSpec:
     """How a site table is extracted: its topic and per-table options."""
@@ -163,11 +159,6 @@ class ExtractSpec:
     status_gate: bool = False
     exclude: tuple[str, ...] = field(default_factory=tuple)
 
-    @property
-    def created_col(self) -> str:
-        """Creation date used for backlog ages."""
-        return self.lookback_col or "CreateDate"
-
 
 # Shipped site tables and their extract options.
 SITE_TABLES: list[ExtractSpec] = [

@@ -1,298 +1,311 @@
-"""The central consumers as Structured Streaming jobs.
+"""The central consumer: change topics, read as a stream, kept as a ledger from which every central table follows.
 
-Both consumers read change topics as a stream and apply each micro-batch
-with ``foreachBatch``:
+Each micro-batch adds one part to the ledger: its messages with what became of
+them.  That write is the batch's only commit, for all tables at once.  It comes
+before the stream stores its progress, and a repeated batch replaces its own
+part, so a stop at any point loses and repeats nothing.
 
-* the clinical consumer applies its topics leniently: invalid messages are
-  quarantined with a reason and the rest are merged;
-* the operational consumer cuts its messages into fixed-size batches in
-  arrival order; one invalid message quarantines its whole batch, and
-  nothing of that batch is applied.
+* Clinical topics are applied leniently: an invalid message is rejected with a
+  reason and the rest go through.
+* Operational topics are applied in batches of fixed size, in the order of
+  arrival.  One invalid message quarantines its whole batch.
 
-Central tables are committed per micro-batch id before the stream commits
-its offsets, and every sink skips a batch id it has already committed, so a
-restart from the checkpoint neither loses nor repeats anything.
+The result never depends on files or micro-batches.  A message that arrives
+later than newer ones of its topic still takes its place: the outcomes that it
+changes are written again, and the newest entry of a message counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncforge.functions.codec import with_decoded
+from syncforge.functions.codec import typed_columns, with_decoded
 from syncforge.operators import merge as m
+from syncforge.operators import outcomes as oc
 from syncforge.operators import validate as v
+from syncforge.operators.extract import wall_time
 from syncforge.operators.ordering import global_rank
-from syncforge.sources import sinks
-from syncforge.sources.tables import ENVELOPE_DDL
-from syncforge.specs import (BUSINESS_KEY, OPERATIONAL_TOPICS, REGISTRY, STATUS_GUARD,
-                             VERSION_LOG, TableSpec)
-
-OUTCOME_DDL = "topic string, `offset` bigint, outcome string, reason string"
-
-
-def _table_name(topic: str) -> str:
-    return topic.replace("dbo.", "")
-
-
-class InjectedFailure(RuntimeError):
-    """Raised on purpose to stop a batch part-way through its writes."""
-
-
-@dataclass
-class ClinicalConsumer:
-    """Applies the clinical topics; ``initial`` seeds central tables by topic."""
-
-    out_dir: str
-    initial: dict[str, DataFrame] | None = None
-    fail_after_tables: int | None = None  # stop a batch after this many table commits
-
-    def table_dir(self, topic: str) -> str:
-        return f"{self.out_dir}/central/{_table_name(topic)}"
-
-    def stored(self, spark: SparkSession, spec: TableSpec, before: int | None = None
-               ) -> DataFrame | None:
-        current = sinks.read_version(spark, self.table_dir(spec.topic), spec.ddl, before)
-        if current is None and self.initial:
-            return self.initial.get(spec.topic)
-        return current
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = with_decoded(_not_seen(batch, batch_id, f"{self.out_dir}/outcomes", OUTCOME_DDL)) \
-            .where(~F.col("topic").isin(OPERATIONAL_TOPICS))
-        decoded = v.with_reason(decoded).persist()
-        rejects = decoded.where(F.col("reason").isNotNull())
-        outcome_parts = [rejects.select("topic", "offset", F.lit(m.REJECT).alias("outcome"),
-                                        "reason")]
-        commits = []
-        # Only topics present in the batch change; the others keep their last
-        # commit (reads take the newest commit before a batch id).  The list
-        # is bounded by the number of registered topics.
-        present_topics = {r[0] for r in decoded.select("topic").distinct().collect()}
-        topics = [t for t in REGISTRY if not REGISTRY[t].operational and t in present_topics]
-        for topic in topics:
-            spec = REGISTRY[topic]
-            msgs = v.accepted_records(decoded.where(F.col("reason").isNull()), spec)
-            stored = self.stored(spark, spec, before=batch_id)
-            if spec.rule == STATUS_GUARD:
-                labelled = m.status_guard_outcomes(msgs, spec.key_cols, stored=stored)
-                new_state = m.state_from_outcomes(labelled, spec.key_cols, spec.names,
-                                                  stored=stored)
-            else:
-                labelled = m.latest_outcomes(msgs, spec.key_cols, stored_keys=stored)
-                labelled = labelled.withColumn("reason", F.lit(None).cast("string"))
-                new_state = m.latest_state(msgs, spec.key_cols, spec.names, stored=stored)
-            outcome_parts.append(labelled.select(F.lit(topic).alias("topic"), "offset",
-                                                 "outcome", "reason"))
-            commits.append((self.table_dir(topic), new_state))
-        # Central tables first; outcomes, quarantine and audit follow; the
-        # stream commits the offsets after this function returns.
-        for i, (table_dir, state) in enumerate(commits):
-            if self.fail_after_tables is not None and i == self.fail_after_tables:
-                self.fail_after_tables = None
-                raise InjectedFailure(f"stopped batch {batch_id} after {i} table commits")
-            sinks.write_version(state, table_dir, batch_id)
-        outcomes = outcome_parts[0]
-        for part in outcome_parts[1:]:
-            outcomes = outcomes.unionByName(part)
-        sinks.write_version(outcomes, f"{self.out_dir}/outcomes/b{batch_id}", batch_id)
-        sinks.write_version(rejects.select("topic", "offset", "reason", "value"),
-                            f"{self.out_dir}/quarantine/b{batch_id}", batch_id)
-        sinks.write_version(v.missing_field_audit(decoded),
-                            f"{self.out_dir}/audit/b{batch_id}", batch_id)
-        decoded.unpersist()
-
-    def outcomes(self, spark: SparkSession) -> DataFrame:
-        return _committed_union(spark, f"{self.out_dir}/outcomes", OUTCOME_DDL)
-
-    def central(self, spark: SparkSession, topic: str) -> DataFrame | None:
-        spec = REGISTRY[topic]
-        return self.stored(spark, spec)
-
-
-def _committed_union(spark: SparkSession, folder: str, ddl: str, before: int | None = None
-                     ) -> DataFrame:
-    """Union of the committed per-batch folders under ``folder``, or of those before a batch."""
-    try:
-        # Each batch has a root of its own, so folder names must not be read as partitions.
-        commits = (spark.read.schema("batch bigint").option("recursiveFileLookup", "true")
-                   .json(f"{folder}/*/_commits"))
-        batches = sorted({r[0] for r in commits.collect() if before is None or r[0] < before})
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        batches = []
-    if not batches:
-        return spark.createDataFrame([], ddl)
-    paths = [f"{folder}/b{b}/data/batch={b:012d}" for b in batches]
-    return spark.read.schema(ddl).option("recursiveFileLookup", "true").parquet(*paths)
-
-
-def _not_seen(batch: DataFrame, batch_id: int, outcomes: str, ddl: str) -> DataFrame:
-    """The batch's messages, once each, without those that an earlier batch has handled."""
-    batch = batch.dropDuplicates(["topic", "offset"])
-    if batch_id == 0:
-        return batch
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    seen = _committed_union(batch.sparkSession, outcomes, ddl, before=batch_id)
-    seen = seen.where(F.col("offset").between(low, high)).select("topic", "offset")
-    return batch.join(seen, ["topic", "offset"], "left_anti")
-
-
-# ------------------------------------------------------------ operational
+from syncforge.sources.parts import read_parts, replace_partitions, write_part
+from syncforge.specs import BUSINESS_KEY, OPERATIONAL_TOPICS, REGISTRY, VERSION_LOG
 
 ATOMIC_BATCH = 200
-ATOMIC_DDL = "batch bigint, topic string, `offset` bigint, outcome string"
-QUARANTINE_DDL = ("batch bigint, topic string, `offset` bigint, `timestamp` timestamp_ntz, "
-                  "reason string, value binary")
-QUARANTINED = "quarantined"
+TABLES_AT_ONCE = 4
+QUARANTINED, WAITING = "quarantined", "waiting"
+# An entry of the ledger.  ``place`` is the message's turn: its offset, or its rank among operational messages.
+_ENTRY = {"topic": "string", "offset": "bigint", "timestamp": "timestamp_ntz", "place": "bigint", "batch": "bigint",
+          "outcome": "string", "reason": "string", "key": "array<bigint>", "status": "int", "status_present": "boolean",
+          "applies": "boolean", "fields": "map<string,string>", "value": "binary", "revised": "boolean"}
+LEDGER_DDL = ", ".join(f"`{c}` {t}" for c, t in (_ENTRY | {"run": "bigint", "step": "int"}).items())
+AUDIT_DDL = ("topic string, `offset` bigint, record_id string, db_status string, result string, missing array<string>, run bigint")
 
 
-@dataclass
-class OperationalConsumer:
-    """Applies the operational topics in batches of ``batch_size`` messages.
+class NewMessages:
+    """Tells new messages from repeated ones by the newest offset of each topic.
+
+    Only a topic whose batch starts at or before its newest stored offset is
+    compared with the stored messages, and only over the batch's offsets.
+    """
 
-    Messages that don't fill a batch wait for the next micro-batch, so the size
-    of micro-batches never changes the result.  :meth:`finish` applies the last,
-    shorter batch once the log has ended.
+    def __init__(self, stored: Callable[[int], DataFrame]) -> None:
+        self._stored = stored  # topic and offset of the messages stored before a batch
+        self._newest: dict[str, int] = {}
+        self._next: int | None = None
+        self.late: list[str] = []
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages that no earlier one had, once each; ``late`` then lists topics with older ones."""
+        stored = self._stored(batch_id)
+        if self._next != batch_id:  # a new process, or a repeated batch
+            self._newest = dict(map(tuple, stored.groupBy("topic").agg(F.max("offset")).collect()))
+        spans = batch.groupBy("topic").agg(F.min("offset"), F.max("offset")).collect()
+        late = {t: (low, high) for t, low, high in spans if low <= self._newest.get(t, -1)}
+        new = batch.dropDuplicates(["topic", "offset"])
+        if late:
+            offsets = F.col("offset").between(min(low for low, _ in late.values()), max(high for _, high in late.values()))
+            seen = stored.where(F.col("topic").isin(list(late)) & offsets).select("topic", "offset")
+            new = new.join(seen, ["topic", "offset"], "left_anti")
+        self._newest |= {t: max(high, self._newest.get(t, -1)) for t, _, high in spans}
+        self._next, self.late = batch_id + 1, list(late)
+        return new
+
+
+def _position(row=None) -> Column:
+    """Where an operational message stands: by arrival, then topic and offset."""
+    if row is None:
+        return F.struct("timestamp", "topic", "offset")
+    return F.struct(wall_time(row[0]).alias("timestamp"), F.lit(row[1]).alias("topic"), F.lit(row[2]).cast("bigint").alias("offset"))
+
+
+class CentralConsumer:
+    """Keeps the ledger in ``out`` and derives outcomes, quarantine and central tables from it.
+
+    ``initial`` has rows that central tables held before all messages, by
+    topic.  It must be the same in every process that works on ``out``.
     """
 
-    out_dir: str
-    batch_size: int = ATOMIC_BATCH
-
-    def table_dir(self, topic: str) -> str:
-        return f"{self.out_dir}/central/{_table_name(topic)}"
-
-    def _state_ddl(self, spec: TableSpec) -> str:
-        ddl = spec.ddl
-        return f"first_offset bigint, {ddl}" if spec.rule == BUSINESS_KEY else ddl
-
-    def stored(self, spark: SparkSession, spec: TableSpec, before: int | None = None
-               ) -> DataFrame | None:
-        return sinks.read_version(spark, self.table_dir(spec.topic), self._state_ddl(spec),
-                                  before)
-
-    def _batches_before(self, spark: SparkSession, batch_id: int) -> int:
-        last = sinks.last_commit(spark, f"{self.out_dir}/numbering", before=batch_id)
-        return 0 if last is None else int(last[1].get("batches", 0))
-
-    def finish(self, spark: SparkSession) -> None:
-        """Apply the waiting messages as the last batch.  No message may follow."""
-        last = sinks.last_commit(spark, f"{self.out_dir}/waiting")
-        if last is not None:
-            self.process(spark.createDataFrame([], ENVELOPE_DDL), last[0] + 1, ended=True)
-
-    def process(self, batch: DataFrame, batch_id: int, ended: bool = False) -> None:
-        spark = batch.sparkSession
-        batch = batch.where(F.col("topic").isin(OPERATIONAL_TOPICS))
-        msgs = _not_seen(batch, batch_id, f"{self.out_dir}/outcomes", ATOMIC_DDL)
-        waiting = sinks.read_version(spark, f"{self.out_dir}/waiting", ENVELOPE_DDL, before=batch_id)
-        if waiting is not None:
-            msgs = msgs.unionByName(waiting).dropDuplicates(["topic", "offset"])
-        first_batch = self._batches_before(spark, batch_id)
-        ranked = global_rank(v.with_reason(with_decoded(msgs)), ["timestamp", "topic", "offset"])
-        if not ended:
-            whole = ranked.count() // self.batch_size * self.batch_size
-            sinks.write_version(ranked.where(F.col("rank") >= whole).select(*batch.columns),
-                                f"{self.out_dir}/waiting", batch_id)
-            ranked = ranked.where(F.col("rank") < whole)
-        ranked = ranked.withColumn(
-            "batch", F.floor(F.col("rank") / self.batch_size).cast("bigint") + first_batch + 1)
-        # A batch fails when any of its messages is invalid.  Batches are
-        # bounded (batch_size rows), so this grouping has no hot key.
-        failed = ranked.groupBy("batch").agg(
-            F.max(F.col("reason").isNotNull().cast("int")).alias("_failed"))
-        ranked = ranked.join(failed, "batch").withColumn("_failed", F.col("_failed") == 1)
-        ranked = ranked.persist()
-        outcome_parts = [ranked.where("_failed").select(
-            "batch", "topic", "offset", F.lit(QUARANTINED).alias("outcome"))]
-        commits = []
-        good = ranked.where(~F.col("_failed"))
-        present_topics = {r[0] for r in good.select("topic").distinct().collect()}
-        for topic in [t for t in OPERATIONAL_TOPICS if t in present_topics]:
+    def __init__(self, spark: SparkSession, out: str, initial: dict[str, DataFrame] | None = None,
+                 batch_size: int = ATOMIC_BATCH) -> None:
+        self.spark, self.out, self.initial, self.batch_size = spark, out, initial or {}, batch_size
+        self._new = NewMessages(lambda run: self._entries().where(F.col("run") < run).select("topic", "offset"))
+
+    # ------------------------------------------------------------ the ledger
+
+    def _entries(self) -> DataFrame:
+        return read_parts(self.spark, f"{self.out}/ledger", LEDGER_DDL)
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The newest entry of each message (of those before a run)."""
+        entries = self._entries()
+        if before is not None:
+            entries = entries.where(F.col("run") < before)
+        later = entries.where("revised").select(F.col("topic").alias("t"), F.col("offset").alias("o"),
+                                                F.struct("run", "step").alias("at"))
+        replaced = (F.col("topic") == F.col("t")) & (F.col("offset") == F.col("o")) & (F.struct("run", "step") < F.col("at"))
+        return entries.join(later, replaced, "left_anti")
+
+    def _write(self, parts: list[DataFrame], run: int, step: int = 0) -> None:
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        rows = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in _ENTRY.items()])
+        write_part(rows, f"{self.out}/ledger", run=run, step=step)
+
+    def _write_between(self, parts: list[DataFrame]) -> None:
+        """Add entries that come from no micro-batch, after the last one."""
+        run, step = self.last_entry()
+        self._write(parts, run, step + 1)
+
+    def last_entry(self) -> tuple[int, int]:
+        """Run and step of the newest entries; (-1, 0) in an empty ledger."""
+        return tuple(self._entries().agg(F.max(F.struct("run", "step"))).first()[0] or (-1, 0))
+
+    # ---------------------------------------------------------- micro-batches
+
+    def process(self, batch: DataFrame, run: int) -> None:
+        """Apply micro-batch number ``run``."""
+        messages = oc.addressed(with_decoded(self._new.of(batch, run))).persist()
+        operational = F.col("topic").isin(OPERATIONAL_TOPICS)
+        parts = self._clinical(messages.where(~operational), run)
+        parts += self._operational(messages.where(operational), self.rows(before=run))
+        self._write(parts, run)
+        write_part(v.missing_field_audit(messages), f"{self.out}/audit", run=run)
+        messages.unpersist()
+
+    def _clinical(self, messages: DataFrame, run: int) -> list[DataFrame]:
+        messages = messages.withColumns({"place": F.col("offset"), "revised": F.lit(False)})
+        bad = messages.where("reason is not null").withColumn("outcome", F.lit(m.REJECT))
+        good = messages.where("reason is null")
+        narrow = ["topic", "offset", "key", "status", "status_present"]
+        # Earlier messages of the same rows: all for a late topic, else those that were applied, which tell enough.
+        late = F.col("topic").isin(self._new.late)
+        merged = F.col("reason").isNull() | F.col("reason").isin(m.FROZEN_ROW, m.NULL_STATUS)
+        past = (self.rows(before=run).where(~F.col("topic").isin(OPERATIONAL_TOPICS) & merged)
+                .where(F.col("outcome").isin(*oc.APPLIED) | late)
+                .join(good.select("topic", "key").distinct(), ["topic", "key"], "left_semi")
+                .select(*narrow, F.struct("outcome", "reason").alias("was")))
+        kind = past.schema["was"].dataType
+        rows = good.select(*narrow, F.lit(None).cast(kind).alias("was")).unionByName(past)
+        stored = [df.select(F.lit(t).alias("topic"), F.array(*REGISTRY[t].key_cols).alias("key"), F.col("DbStatus").alias("status"))
+                  for t, df in self.initial.items()]
+        labelled = oc.clinical_outcomes(rows, stored=_union(stored)).select("topic", "offset", "was", "outcome", "reason")
+        new = good.drop("reason").join(labelled.where("was is null").drop("was"), ["topic", "offset"])
+        parts = [bad, new.drop("value")]
+        if self._new.late:
+            changed = labelled.where("was is not null").where(~F.col("was").eqNullSafe(F.struct("outcome", "reason")))
+            again = self.rows(before=run).drop("outcome", "reason").join(changed.drop("was"), ["topic", "offset"])
+            parts.append(again.withColumn("revised", F.lit(True)))
+        return parts
+
+    def _operational(self, messages: DataFrame, past: DataFrame, ended: bool = False) -> list[DataFrame]:
+        """Entries of new messages and of those whose batch changes with them.
+
+        These are the last, unfilled batch and, if a message arrives late, all
+        batches from its own on.
+        """
+        past = past.where(F.col("topic").isin(OPERATIONAL_TOPICS))
+        first = messages.agg(F.min(_position()).alias("first")).first()[0]
+        if first is None and not ended:
+            return []
+        before = past if first is None else past.where(_position() < _position(first))
+        batch = before.count() // self.batch_size + 1
+        again = past.where(F.col("batch") >= batch).withColumn("revised", F.lit(True))
+        columns = [c for c in _ENTRY if c not in ("place", "batch", "outcome")]
+        rows = messages.withColumn("revised", F.lit(False)).select(*columns).unionByName(again.select(*columns))
+        start = (batch - 1) * self.batch_size
+        ranked = global_rank(rows, ["timestamp", "topic", "offset"], name="place").withColumn("place", F.col("place") + start)
+        ranked = ranked.withColumn("batch", F.floor(F.col("place") / self.batch_size).cast("bigint") + 1)
+        # No batch has more than batch_size messages, so this grouping has no hot key.
+        batches = ranked.groupBy("batch").agg(F.bool_or(F.col("reason").isNotNull()).alias("failed"),
+                                              ((F.count(F.lit(1)) == self.batch_size) | ended).alias("full"))
+        ranked = ranked.join(batches, "batch")
+        held = F.when(~F.col("full"), WAITING).when(F.col("failed"), QUARANTINED)
+        known = past.where((F.col("batch") < batch) & (F.col("outcome") == m.INSERT)).select("topic", "key")
+        applied = oc.operational_outcomes(ranked.where(held.isNull()).drop("failed", "full"), known)
+        return [ranked.withColumn("outcome", held).where("outcome is not null").drop("failed", "full"), applied]
+
+    # ------------------------------------------------------------ between runs
+
+    def finish(self) -> None:
+        """Apply the last, unfilled operational batch, as the log has ended.  Should messages follow, they still join it."""
+        if not self.rows().where(F.col("outcome") == WAITING).isEmpty():
+            self._write_between(self._operational(self.spark.createDataFrame([], LEDGER_DDL), self.rows(), ended=True))
+
+    def replay(self, corrections: DataFrame) -> None:
+        """Apply quarantined batches whose messages are all valid once ``corrections`` replace their values.
+
+        A released batch takes its original place among the applied ones.  Only
+        rows that it touches are decided anew.  Other batches stay in quarantine.
+        """
+        rows = self.rows().where(F.col("topic").isin(OPERATIONAL_TOPICS))
+        better = corrections.select("topic", "offset", F.col("value").alias("better"))
+        held = rows.where(F.col("outcome") == QUARANTINED).join(better, ["topic", "offset"], "left").select(
+            "topic", "offset", "timestamp", "place", "batch", F.coalesce("better", "value").alias("value"))
+        held = oc.addressed(with_decoded(held))
+        failing = held.where("reason is not null").select("batch").distinct()
+        released = held.join(failing, "batch", "left_anti").drop("valid").persist()
+        if not released.isEmpty():
+            around = rows.where(F.col("outcome").isin(*oc.APPLIED)).join(
+                released.select("topic", "key").distinct(), ["topic", "key"], "left_semi")
+            both = released.unionByName(around.select(*released.columns))
+            self._write_between([oc.operational_outcomes(both).withColumn("revised", F.lit(True))])
+        released.unpersist()
+
+    # ---------------------------------------------------------------- results
+
+    def outcomes(self) -> DataFrame:
+        return self.rows().select("batch", "topic", "offset", "outcome", "reason")
+
+    def quarantined(self) -> DataFrame:
+        """Rejected messages, and those of failed batches; ``reason`` is null for a valid one."""
+        return self.rows().where(F.col("outcome").isin(QUARANTINED, m.REJECT)).select(
+            "batch", "topic", "offset", "timestamp", "reason", "value")
+
+    def audit(self) -> DataFrame:
+        return read_parts(self.spark, f"{self.out}/audit", AUDIT_DDL).drop("run")
+
+    def central_rows(self, topic: str, sites: list[int] | None = None) -> DataFrame:
+        """The central table of a topic, with the offsets of the messages that created and last changed each row."""
+        spec = REGISTRY[topic]
+        applied = self.rows().where((F.col("topic") == topic) & F.col("outcome").isin(*oc.APPLIED))
+        alone = F.when(F.exists("key", lambda k: k.isNull()), F.col("offset"))
+        rows = applied.select("place", "offset", F.struct("key", alone.alias("alone")).alias("row"), *typed_columns(spec))
+        if topic in self.initial:
+            row = F.struct(F.array(*[F.col(c).cast("bigint") for c in spec.key_cols]).alias("key"), F.lit(None).cast("bigint").alias("alone"))
+            rows = self.initial[topic].select(F.lit(-1).cast("bigint").alias("place"), F.lit(None).cast("bigint").alias("offset"),
+                                              row.alias("row"), *spec.names).unionByName(rows)
+        if sites is not None:
+            rows = rows.where(F.col(spec.location_col).isin(sites))
+        kept = ["Id", "CreateDate"] if spec.rule == BUSINESS_KEY else []
+        changing = [c for c in spec.names if c not in kept]
+        merged = rows.groupBy("row").agg(
+            F.min_by(F.struct(F.col("offset").alias("first_offset"), *kept), "place").alias("first"),
+            F.max_by(F.struct(F.col("offset").alias("last_offset"), *changing), "place").alias("last")).select("first.*", "last.*")
+        if spec.rule == VERSION_LOG:
+            merged = merged.withColumn("IsSync", F.lit(1))
+        return merged.select("first_offset", "last_offset", *spec.names)
+
+    def central(self, topic: str) -> DataFrame:
+        return self.central_rows(topic).drop("first_offset", "last_offset")
+
+    def write_tables(self) -> None:
+        """Store the central tables under ``central``, partitioned by site, for jobs that don't read the ledger.
+
+        Only sites with changes since the last time are written.  After a stop
+        this starts over from there.  A site whose last row is taken back, which
+        takes a late message that fails its batch, keeps its old file.
+        """
+        stored = read_parts(self.spark, f"{self.out}/stored", "topics int, run bigint, step int")
+        since = stored.agg(F.max(F.struct("run", "step")).alias("last")).first()[0]
+        entries, last = self._entries(), self.last_entry()
+        if last == since:
+            return
+        now = F.struct("run", "step")
+        new = entries if since is None else entries.where(now > F.struct(F.lit(since[0]).alias("run"), F.lit(since[1]).alias("step")))
+        touched: dict[str, set[int]] = {}
+        changed = F.col("outcome").isin(*oc.APPLIED) | (F.col("revised") & F.col("key").isNotNull())
+        for topic, site in new.where(changed).select("topic", F.try_element_at("key", F.lit(-1))).distinct().collect():
+            touched.setdefault(topic, set()).add(site)
+
+        def write(topic: str) -> None:
             spec = REGISTRY[topic]
-            recs = v.accepted_records(good, spec, extra=[F.col("rank"), F.col("batch")])
-            stored = self.stored(spark, spec, before=batch_id)
-            labelled, state = _apply_operational(recs, spec, stored)
-            outcome_parts.append(labelled.select("batch", F.lit(topic).alias("topic"), "offset",
-                                                 "outcome"))
-            commits.append((self.table_dir(topic), state))
-        for table_dir, state in commits:
-            sinks.write_version(state, table_dir, batch_id)
-        outcomes = outcome_parts[0]
-        for part in outcome_parts[1:]:
-            outcomes = outcomes.unionByName(part)
-        sinks.write_version(outcomes, f"{self.out_dir}/outcomes/b{batch_id}", batch_id)
-        # Failed batches are kept whole, so they can be applied once corrected.
-        sinks.write_version(ranked.where("_failed")
-                            .select("batch", "topic", "offset", "timestamp", "reason", "value"),
-                            f"{self.out_dir}/quarantine/b{batch_id}", batch_id)
-        n_batches = ranked.agg(F.max("batch")).first()[0]
-        if not sinks.is_committed(spark, f"{self.out_dir}/numbering", batch_id):
-            sinks._publish(spark, f"{self.out_dir}/numbering", batch_id,
-                           {"batches": int(n_batches or first_batch)})
-        ranked.unpersist()
-
-    def outcomes(self, spark: SparkSession) -> DataFrame:
-        return _committed_union(spark, f"{self.out_dir}/outcomes", ATOMIC_DDL)
-
-    def quarantined(self, spark: SparkSession) -> DataFrame:
-        """Every message of the failed batches; ``reason`` is null for the valid ones."""
-        return _committed_union(spark, f"{self.out_dir}/quarantine", QUARANTINE_DDL)
-
-
-def _apply_operational(recs: DataFrame, spec: TableSpec, stored: DataFrame | None
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Outcomes (insert, update, skip) and new state of one operational table."""
-    order = "rank"
-    if spec.rule == VERSION_LOG:
-        labelled = m.applied_outcomes(recs, spec.key_cols, order, stored_keys=stored)
-        state = m.version_log_state(recs, spec.key_cols, spec.names, order, stored)
-        return labelled, state
-    if spec.rule == BUSINESS_KEY:
-        nulls = F.col("MachineFId").isNull() | F.col("TestParamFID").isNull()
-        stored_keys = stored.where(F.col("MachineFId").isNotNull()
-                                   & F.col("TestParamFID").isNotNull()) if stored is not None \
-            else None
-        labelled = m.applied_outcomes(recs, spec.key_cols, order, stored_keys=stored_keys,
-                                      own_row=nulls)
-        fresh = m.business_key_state(recs, spec.key_cols, spec.names, ["Id", "CreateDate"],
-                                     order, nullable_key=["MachineFId", "TestParamFID"])
-        state = fresh if stored is None else _merge_mappings(stored, fresh, spec)
-        return labelled, state
-    labelled = m.latest_outcomes(recs, spec.key_cols, order, stored_keys=stored)
-    state = m.latest_state(recs, spec.key_cols, spec.names, order, stored)
-    return labelled, state
-
-
-def _merge_mappings(stored: DataFrame, fresh: DataFrame, spec: TableSpec) -> DataFrame:
-    """Combine stored mappings with a batch's: stored rows keep Id, CreateDate and
-    first_offset; the batch's last values replace the rest."""
-    keyed = F.col("MachineFId").isNotNull() & F.col("TestParamFID").isNotNull()
-    kept = ["first_offset", "Id", "CreateDate"]
-    rest = [c for c in spec.names if c not in kept and c not in spec.key_cols]
-    s_keyed = stored.where(keyed).alias("s")
-    f_keyed = fresh.where(keyed).alias("f")
-    joined = s_keyed.join(f_keyed, spec.key_cols, "full_outer")
-    exists = F.col("s.first_offset").isNotNull()
-    out = joined.select(
-        F.when(exists, F.col("s.first_offset")).otherwise(F.col("f.first_offset")).alias("first_offset"),
-        F.when(exists, F.col("s.Id")).otherwise(F.col("f.Id")).alias("Id"),
-        F.when(exists, F.col("s.CreateDate")).otherwise(F.col("f.CreateDate")).alias("CreateDate"),
-        *spec.key_cols,
-        *[F.when(F.col("f.first_offset").isNotNull(), F.col(f"f.{c}")).otherwise(F.col(f"s.{c}"))
-          .alias(c) for c in rest])
-    alone = stored.where(~keyed).unionByName(fresh.where(~keyed))
-    return out.select("first_offset", *spec.names).unionByName(
-        alone.select("first_offset", *spec.names))
-
-
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Drain the stream to the end of its input (``availableNow``) through ``handler``."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+            rows = self.central_rows(topic, sorted(touched[topic] - {None}) if since else None).select(*spec.names)
+            replace_partitions(rows.withColumn("site", F.col(spec.location_col)), f"{self.out}/central/{spec.table}", "site")
+
+        # Small tables leave most of a cluster idle, so several are written at once.
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            list(pool.map(write, touched if since else touched.keys() | self.initial.keys()))
+        write_part(self.spark.range(1).select(F.lit(len(touched)).alias("topics")), f"{self.out}/stored", run=last[0], step=last[1])
+
+
+def _union(frames: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for df in frames:
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> None:
+    """Pass the stream's micro-batches to ``handler`` until it ends; by default at the end of the input so far."""
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
+
+
+def consume(stream: DataFrame, out: str, initial: dict[str, DataFrame] | None = None, trigger: dict | None = None,
+            batch_size: int = ATOMIC_BATCH, log_ended: bool = False) -> CentralConsumer:
+    """Bring the central tables in ``out`` up to date with a stream of change messages.
+
+    The caller names the source, the folder and the trigger.  A later call
+    with the same folder, also from another process, goes on where the last
+    one stopped.  ``log_ended`` applies the last operational batch though it isn't full.
+    """
+    consumer = CentralConsumer(stream.sparkSession, out, initial, batch_size)
+    run_stream(stream, consumer.process, f"{out}/checkpoint", trigger)
+    if log_ended:
+        consumer.finish()
+    consumer.write_tables()
+    return consumer

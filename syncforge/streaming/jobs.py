@@ -1,28 +1,30 @@
 """Stream jobs over exported topic logs.
 
-Each job reads a log table as a file stream, drains it to the end with an
-``availableNow`` trigger through ``foreachBatch`` sinks that commit per batch
-id, and returns the committed result read back.
+Each job reads a log table as a file stream to its end.  Every micro-batch is
+stored as one part of a table, which a repeated attempt replaces, and the job
+returns what was stored, read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncforge.functions.codec import with_decoded
+from syncforge.functions.codec import to_json_object, with_decoded
 from syncforge.operators import liveness as lv
 from syncforge.operators import validate as v
-from syncforge.plans.common import (CHANGES, DEFAULT_AS_OF, DEFAULT_TIMEOUT, HEARTBEATS, prepare,
-                                    site_table, spec, typed_frame)
+from syncforge.operators.merge import INSERT, SKIP, UPDATE, latest_state
+from syncforge.plans.central_jobs import central_orders, stored_text
+from syncforge.plans.common import (ADMIN_CHANGES, CHANGES, DEFAULT_AS_OF, DEFAULT_TIMEOUT, HEARTBEATS, prepare,
+                                    site_table, spec)
 from syncforge.session import run_dir
-from syncforge.sources import sinks
-from syncforge.sources.tables import ENVELOPE_DDL
-from syncforge.specs import OPERATIONAL_TOPICS, REGISTRY
-from syncforge.streaming.consumers import (ATOMIC_BATCH, ClinicalConsumer, OperationalConsumer,
-                                          run_stream)
+from syncforge.sources.parts import read_parts, write_part
+from syncforge.sources.tables import ENVELOPE_DDL, read_table
+from syncforge.specs import OPERATIONAL_TOPICS
+from syncforge.streaming.consumers import ATOMIC_BATCH, QUARANTINED, CentralConsumer, NewMessages, consume, run_stream
 
 
 def log_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1
@@ -39,137 +41,123 @@ def log_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def _append_sink(out_dir: str):
-    """foreachBatch sink appending each batch once (replays are skipped)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_version(batch, f"{out_dir}/b{batch_id}", batch_id)
-    return handle
+def _kept_messages(stream: DataFrame, out: str, rows, ddl: str) -> DataFrame:
+    """What ``rows`` makes of the stream's messages, once for each message, stored and read back.
 
-
-def _read_appended(spark: SparkSession, out_dir: str, ddl: str) -> DataFrame:
-    from syncforge.streaming.consumers import _committed_union
-    return _committed_union(spark, out_dir, ddl)
+    ``rows`` must keep ``topic`` and ``offset``, which tell repeated messages.
+    """
+    spark, ddl = stream.sparkSession, f"{ddl}, run bigint"
+    new = NewMessages(lambda run: read_parts(spark, f"{out}/rows", ddl).where(F.col("run") < run))
+    run_stream(stream, lambda batch, run: write_part(rows(new.of(batch, run)), f"{out}/rows", run=run), f"{out}/checkpoint")
+    return read_parts(spark, f"{out}/rows", ddl).drop("run")
 
 
 def topic_subscribe(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct (topic, offset) delivered once, envelope unchanged."""
-    out = run_dir(spark, "topic_subscribe")
-    stream = log_stream(spark, base, CHANGES).dropDuplicates(["topic", "offset"])
-    run_stream(stream, _append_sink(f"{out}/rows"), f"{out}/checkpoint")
-    return _read_appended(spark, f"{out}/rows", ENVELOPE_DDL)
+    return _kept_messages(log_stream(spark, base, CHANGES), run_dir(spark, "topic_subscribe"), lambda new: new, ENVELOPE_DDL)
 
 
 def topic_tail(spark: SparkSession, base: str, topic: str = "dbo.Orders") -> DataFrame:
     """One topic from its start, decoded, written to a sink and read back."""
-    out = run_dir(spark, "topic_tail")
-    stream = (log_stream(spark, base, CHANGES).where(F.col("topic") == topic)
-              .dropDuplicates(["topic", "offset"]))
-    shown = with_decoded(stream).select("offset", "timestamp", "valid", "fields")
-    run_stream(shown, _append_sink(f"{out}/rows"), f"{out}/checkpoint")
-    return _read_appended(spark, f"{out}/rows",
-                          "`offset` bigint, `timestamp` timestamp_ntz, valid boolean, "
-                          "fields map<string,string>")
+    stream = log_stream(spark, base, CHANGES).where(F.col("topic") == topic)
+    shown = lambda new: with_decoded(new).select("topic", "offset", "timestamp", "valid", "fields")
+    return _kept_messages(stream, run_dir(spark, "topic_tail"), shown,
+                          "topic string, `offset` bigint, `timestamp` timestamp_ntz, valid boolean, fields map<string,string>").drop("topic")
 
 
 def message_volume_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    """Messages and undecodable messages per topic and arrival hour.
-
-    A streaming aggregation without a watermark: late messages still count in
-    their hour.  Each batch writes the groups it changed; the final count of a
-    group is its row from the latest batch that changed it.
-    """
-    out = run_dir(spark, "message_volume_by_hour")
-    stream = log_stream(spark, base, CHANGES).dropDuplicates(["topic", "offset"])
-    counted = (with_decoded(stream)
-               .groupBy("topic", F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
-                        .alias("hour"))
-               .agg(F.count(F.lit(1)).alias("messages"),
-                    F.sum((~F.col("valid")).cast("bigint")).alias("undecodable")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_version(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")),
-                            f"{out}/rows/b{batch_id}", batch_id)
-
-    query = (counted.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    rows = _read_appended(spark, f"{out}/rows",
-                          "topic string, hour timestamp_ntz, messages bigint, "
-                          "undecodable bigint, _batch bigint")
-    return (rows.groupBy("topic", "hour")
-            .agg(F.max_by(F.struct("messages", "undecodable"), "_batch").alias("_r"))
-            .select("topic", "hour", "_r.messages", "_r.undecodable"))
+    """Messages and undecodable messages per topic and arrival hour; late messages count in their hour."""
+    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")
+    counted = _kept_messages(log_stream(spark, base, CHANGES), run_dir(spark, "message_volume_by_hour"),
+                             lambda new: with_decoded(new).select("topic", "offset", hour, "valid"),
+                             "topic string, `offset` bigint, hour timestamp_ntz, valid boolean")
+    return counted.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("undecodable"))
 
 
 # -------------------------------------------------------------- consumers
 
-def _clinical(spark: SparkSession, base: str, job: str, fail_after: int | None = None
-              ) -> ClinicalConsumer:
-    out = run_dir(spark, job)
-    central = typed_frame(site_table(spark, base, "central_orders"), spec("dbo.Orders"))
-    consumer = ClinicalConsumer(out, initial={"dbo.Orders": central},
-                                fail_after_tables=fail_after)
-    stream = log_stream(spark, base, CHANGES).where(~F.col("topic").isin(OPERATIONAL_TOPICS))
-    try:
-        run_stream(stream, consumer.process, f"{out}/checkpoint")
-    except Exception as exc:  # the stream surfaces the batch's error
-        if fail_after is None or "stopped batch" not in str(exc):
-            raise
-        # Restart with the same checkpoint and sinks.
-        run_stream(log_stream(spark, base, CHANGES)
-                   .where(~F.col("topic").isin(OPERATIONAL_TOPICS)),
-                   consumer.process, f"{out}/checkpoint")
-    return consumer
+def _clinical_stream(spark: SparkSession, base: str) -> DataFrame:
+    return log_stream(spark, base, CHANGES).where(~F.col("topic").isin(OPERATIONAL_TOPICS))
 
 
-def stream_apply_lenient(spark: SparkSession, base: str) -> DataFrame:
-    """Clinical consumer over the change log: one outcome per message."""
-    return _clinical(spark, base, "stream_apply_lenient").outcomes(spark)
+def clinical(spark: SparkSession, base: str, out: str) -> CentralConsumer:
+    """Apply the clinical topics in folder ``out``, on top of the central orders as they were."""
+    return consume(_clinical_stream(spark, base), out, {"dbo.Orders": central_orders(spark, base)})
 
 
-def stream_restart_recovery(spark: SparkSession, base: str) -> DataFrame:
-    """The clinical consumer stopped part-way through a batch's writes, then
-    restarted from its checkpoint; the outcome equals an uninterrupted run."""
-    return _clinical(spark, base, "stream_restart_recovery", fail_after=2).outcomes(spark)
+def stream_apply_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """Clinical consumer over the change log: one outcome per message."""
+    return clinical(spark, base, run_dir(spark, "stream_apply_lenient")).outcomes().drop("batch")
 
 
-def clinical_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Central tables written by one clinical consumer run, by topic."""
-    consumer = _clinical(spark, base, "stream_apply_lenient")
-    return {t: consumer.central(spark, t) for t in REGISTRY if not REGISTRY[t].operational}
+def stream_restart_recovery(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Finish the clinical apply that stopped in folder ``out``, wherever it did; a new folder gets a whole run."""
+    return clinical(spark, base, out or run_dir(spark, "stream_restart_recovery")).outcomes().drop("batch")
 
 
-def _operational(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
-                 ) -> OperationalConsumer:
-    out = run_dir(spark, "stream_apply_atomic")
-    consumer = OperationalConsumer(out, batch_size)
+def operational(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> CentralConsumer:
+    """Apply the operational topics of a log that has ended."""
     stream = log_stream(spark, base, CHANGES).where(F.col("topic").isin(OPERATIONAL_TOPICS))
-    run_stream(stream, consumer.process, f"{out}/checkpoint")
-    consumer.finish(spark)  # an exported log ends with its last file
-    return consumer
+    return consume(stream, run_dir(spark, "operational"), batch_size=batch_size, log_ended=True)
 
 
-def stream_apply_atomic(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
-                        ) -> DataFrame:
+def stream_apply_atomic(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> DataFrame:
     """Operational consumer: batch, topic, offset and outcome of every message."""
-    return _operational(spark, base, batch_size).outcomes(spark)
+    return operational(spark, base, batch_size).outcomes().drop("reason")
+
+
+def standing_consumer(spark: SparkSession, base: str, out: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Bring all central tables in ``out`` up to date from both change logs, and tell what became of each message.
+
+    Run again with the same folder, it takes only what arrived since.
+    """
+    stream = log_stream(spark, base, CHANGES).unionByName(log_stream(spark, base, ADMIN_CHANGES))
+    consumer = consume(stream, out or run_dir(spark, "standing_consumer"), {"dbo.Orders": central_orders(spark, base)},
+                       trigger, log_ended=True)
+    return consumer.outcomes().select("topic", "offset", "outcome")
+
+
+def quarantine_replay(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> DataFrame:
+    """Operational tables once quarantined batches were corrected and applied in their places, as text fields."""
+    consumer = operational(spark, base, batch_size)
+    consumer.replay(read_table(spark, base, "message_corrections"))
+    consumer.write_tables()
+    tables = [consumer.central_rows(t).select(F.lit(t).alias("topic"), "first_offset", "last_offset", stored_text(spec(t)).alias("fields"))
+              for t in OPERATIONAL_TOPICS]
+    return reduce(DataFrame.unionByName, tables)
+
+
+# Times that publishing acknowledgements is tried before its error is raised.
+ATTEMPTS = 5
+_ACK = "table string, offset bigint, record_id bigint, location bigint"
 
 
-def ack_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Acknowledgements for applied or skipped operational messages.
+def publish_acks(consumer: CentralConsumer, publish=write_part, attempts: int = ATTEMPTS) -> DataFrame:
+    """Acknowledge applied and skipped operational messages on the ack topic; return all acknowledgements on it.
 
-    Built from the committed outcomes (so only after the batch's central
-    write), joined back to the messages for the typed record id and site.
+    The consumer has stored the outcomes before.  Only messages without an
+    acknowledgement get one.  A failed attempt is repeated, and replaces what it had written.
     """
-    outcomes = stream_apply_atomic(spark, base).where(F.col("outcome") != "quarantined")
-    msgs = with_decoded(site_table(spark, base, CHANGES)
-                        .where(F.col("topic").isin(OPERATIONAL_TOPICS))
-                        .dropDuplicates(["topic", "offset"]))
-    ids = msgs.select("topic", "offset", v.any_pk().alias("record_id"),
-                      v.any_location().alias("location"))
-    return outcomes.join(ids, ["topic", "offset"]).select(
-        F.col("topic").alias("table"), "offset", "record_id", "location")
+    topic, since = f"{consumer.out}/acks", "-".join(map(str, consumer.last_entry()))
+    published = read_parts(consumer.spark, topic, "topic string, value string, since string")
+    read = F.inline(F.array(F.from_json("value", _ACK)))
+    rows = consumer.rows().where(F.col("topic").isin(OPERATIONAL_TOPICS) & F.col("outcome").isin(INSERT, UPDATE, SKIP))
+    rows = rows.select(F.col("topic").alias("table"), "offset", v.any_pk().alias("record_id"), v.any_location().alias("location"))
+    rows = rows.join(published.where(F.col("since") != since).select(read), ["table", "offset"], "left_anti")
+    acks = rows.select(F.lit("site_acks").alias("topic"), to_json_object(*rows.columns).alias("value"))
+    for attempt in range(1, attempts + 1):
+        try:
+            publish(acks, topic, since=since)
+            break
+        except Exception:
+            if attempt == attempts:
+                raise
+    return read_parts(consumer.spark, topic, published.schema).select(read)
+
+
+def ack_stream(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> DataFrame:
+    """The acknowledgements that sites get for applied and skipped operational messages."""
+    return publish_acks(operational(spark, base, batch_size))
 
 
 def batch_summary(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH) -> DataFrame:
@@ -178,45 +166,44 @@ def batch_summary(spark: SparkSession, base: str, batch_size: int = ATOMIC_BATCH
     The summary is stored beside the consumer's other tables, and so is an
     alert for each failed batch with its number of messages and invalid ones.
     """
-    consumer = _operational(spark, base, batch_size)
-    summary = (consumer.outcomes(spark).groupBy("batch", "topic", "outcome")
+    consumer = operational(spark, base, batch_size)
+    summary = (consumer.outcomes().groupBy("batch", "topic", "outcome")
                .agg(F.count(F.lit(1)).alias("messages"))
-               .withColumn("failed", F.col("outcome") == "quarantined"))
-    summary.write.parquet(f"{consumer.out_dir}/summary")
-    alerts = consumer.quarantined(spark).groupBy("batch").agg(
+               .withColumn("failed", F.col("outcome") == QUARANTINED))
+    summary.write.parquet(f"{consumer.out}/summary")
+    alerts = consumer.quarantined().groupBy("batch").agg(
         F.count(F.lit(1)).alias("messages"), F.count("reason").alias("invalid"))
-    alerts.write.parquet(f"{consumer.out_dir}/alerts")
-    return spark.read.schema(summary.schema).parquet(f"{consumer.out_dir}/summary")
+    alerts.write.parquet(f"{consumer.out}/alerts")
+    return spark.read.schema(summary.schema).parquet(f"{consumer.out}/summary")
 
 
 # -------------------------------------------------------------- liveness
 
+_HEARD_DDL = "`offset` bigint, producer_id string, producer_name string, location_id string, last_heartbeat timestamp_ntz, run bigint"
+
+
+def heard(spark: SparkSession, base: str, out: str, rows=lambda new: new) -> DataFrame:
+    """Valid heartbeats of the stream, reduced by ``rows`` in each micro-batch; invalid ones go to quarantine."""
+    def handle(batch: DataFrame, run: int) -> None:
+        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"]))
+        write_part(rows(lv.valid_heartbeats(decoded)), f"{out}/heard", run=run)
+        write_part(lv.heartbeat_quarantine(decoded), f"{out}/quarantine", run=run)
+
+    run_stream(log_stream(spark, base, HEARTBEATS), handle, f"{out}/checkpoint")
+    return read_parts(spark, f"{out}/heard", _HEARD_DDL).drop("run")
+
+
 def liveness_monitor(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
                      timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """Producer status after the heartbeat stream, swept at ``as_of``.
 
-    Each batch upserts its valid heartbeats into the status table (malformed
-    ones are quarantined, never fatal); the sweep runs on its own clock.
+    Each micro-batch stores one row a producer: its heartbeat with the highest
+    offset.  The highest of all counts, whatever order they came in and however often.
     """
-    out = run_dir(spark, "liveness_monitor")
-    status_dir = f"{out}/status"
+    columns = ["offset", *[c for c in lv.STATUS_COLUMNS if c != "status"]]
+    last = heard(spark, base, run_dir(spark, "liveness_monitor"), lambda new: latest_state(new, ["producer_id"], columns))
     initial = site_table(spark, base, "producer_status").select(*lv.STATUS_COLUMNS)
-    ddl = ("producer_id string, producer_name string, location_id string, "
-           "last_heartbeat timestamp_ntz, status int")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = sinks.read_version(spark, status_dir, ddl, before=batch_id)
-        stored = initial if stored is None else stored
-        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"]))
-        updated = lv.heartbeat_upsert(stored, lv.valid_heartbeats(decoded))
-        sinks.write_version(updated, status_dir, batch_id)
-        sinks.write_version(lv.heartbeat_quarantine(decoded), f"{out}/quarantine/b{batch_id}",
-                            batch_id)
-
-    run_stream(log_stream(spark, base, HEARTBEATS), handle, f"{out}/checkpoint")
-    status = sinks.read_version(spark, status_dir, ddl)
-    status = initial if status is None else status
-    return lv.liveness_sweep(status, as_of, timeout)
+    return lv.liveness_sweep(lv.heartbeat_upsert(initial, last), as_of, timeout)
 
 
 def producer_outages(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -226,14 +213,4 @@ def producer_outages(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     The stream appends each batch's valid heartbeat times; gaps come from the
     collected times in time order, so late heartbeats still close their gaps.
     """
-    out = run_dir(spark, "producer_outages")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"]))
-        sinks.write_version(lv.valid_heartbeats(decoded), f"{out}/times/b{batch_id}", batch_id)
-
-    run_stream(log_stream(spark, base, HEARTBEATS), handle, f"{out}/checkpoint")
-    times = _read_appended(spark, f"{out}/times",
-                           "`offset` bigint, producer_id string, producer_name string, "
-                           "location_id string, last_heartbeat timestamp_ntz")
-    return lv.outages(times, timeout, as_of)
+    return lv.outages(heard(spark, base, run_dir(spark, "producer_outages")), timeout, as_of)

@@ -1,43 +1,76 @@
-"""Repeat the site extract cycle on a schedule.
+"""Jobs on a clock: extract cycles and liveness sweeps that repeat, whether or not anything new arrived.
 
-JDBC has no streaming source, so the schedule comes from a ``rate`` stream:
-every trigger runs one extract cycle (publish pending rows, then mark them
-synced) from ``foreachBatch``.  Because marked rows are no longer pending, a
-cycle only sends what earlier cycles left unsent.
+Neither site tables nor silence can be read as a stream.  The clock is a
+``rate`` stream, whose triggers run a job from ``foreachBatch``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from syncforge.plans.extract_jobs import sync_cycle
+from syncforge.operators.liveness import liveness_sweep
+from syncforge.plans.extract_jobs import published, sent_rows, sync_cycle
+from syncforge.sources.parts import write_part
 
 
-def sync_on_schedule(spark: SparkSession, tables: str, out_dir: str, every_seconds: int,
-                     cycles: int | None = None, as_of=None) -> None:
-    """Run an extract cycle every ``every_seconds`` (``cycles`` times, or until stopped).
+def wall_clock() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
-    ``as_of`` defaults to the trigger's wall-clock time.  Each cycle reads the
-    site tables as the previous cycle left them, which the number of the cycle
-    tells, also after a restart.  A cycle in which a table failed stops the
-    schedule; started again, it repeats the cycle for the tables not yet marked.
+
+def run_every(spark: SparkSession, seconds: float, job: Callable[[dt.datetime], None], checkpoint: str, times: int | None = None,
+              now: Callable[[], dt.datetime] = wall_clock) -> None:
+    """Run ``job`` with the time that ``now`` tells every ``seconds``, ``times`` times or until the session ends.
+
+    An error stops the clock and is raised.
     """
-    state = {"n": 0}
-
-    def one_cycle(_: DataFrame, batch_id: int) -> None:
-        run_as_of = as_of or dt.datetime.now()
-        before = f"{out_dir}/cycle={batch_id - 1}/sites" if batch_id else tables
-        sync_cycle(spark, before, f"{out_dir}/cycle={batch_id}", run_as_of)
-        state["n"] += 1
-
-    query = (spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-             .writeStream.foreachBatch(one_cycle)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(processingTime=f"{every_seconds} seconds").start())
+    ran = 0
+
+    def tick(_: DataFrame, __: int) -> None:
+        nonlocal ran
+        if times is None or ran < times:
+            job(now())
+            ran += 1
+
+    query = (spark.readStream.format("rate").option("rowsPerSecond", 1).load().writeStream.foreachBatch(tick)
+             .option("checkpointLocation", checkpoint).trigger(processingTime=f"{seconds} seconds").start())
     try:
-        while query.isActive and (cycles is None or state["n"] < cycles):
-            query.awaitTermination(timeout=every_seconds)
+        while (times is None or ran < times) and not query.awaitTermination(timeout=min(seconds, 1)):
+            pass
     finally:
         query.stop()
+
+
+def sync_on_schedule(spark: SparkSession, table: Callable[[str], DataFrame], out: str, seconds: float, times: int | None = None,
+                     now: Callable[[], dt.datetime] = wall_clock) -> None:
+    """Send what is pending in the live site tables every ``seconds``; no row is sent twice, also after a restart."""
+    run_every(spark, seconds, lambda at: sync_cycle(spark, table, out, at), f"{out}/clock", times, now)
+
+
+def sweep_on_schedule(spark: SparkSession, status: Callable[[], DataFrame], out: str, timeout: float = 60.0, times: int | None = None
+                      ) -> None:
+    """Store the status of every producer every ``timeout`` seconds, with those dead that were silent for longer.
+
+    ``status`` reads the status table as the heartbeats left it.
+    """
+    run_every(spark, timeout, lambda now: write_part(liveness_sweep(status(), now, timeout), f"{out}/status", at=now.isoformat()),
+              f"{out}/clock", times)
+
+
+def sync_period(spark: SparkSession, table_at: Callable[[str, dt.datetime], DataFrame], out: str, start: dt.datetime,
+                end: dt.datetime, period: dt.timedelta) -> DataFrame:
+    """Run the extract cycles of a past period, one after the other, and return all messages with their cycle.
+
+    ``table_at`` reads a site table as it was at a time.  A later call, also
+    from another process, goes on with the last cycle that had sent anything.
+    """
+    last = sent_rows(spark, out).agg(F.max("cycle")).first()[0]
+    time = start
+    while time <= end:
+        if last is None or time.isoformat() >= last:
+            sync_cycle(spark, lambda name: table_at(name, time), out, time)
+        time += period
+    return published(spark, out).withColumn("cycle", F.to_timestamp_ntz("cycle")).drop("source")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import model
 import pytest
@@ -13,8 +14,8 @@ from syncforge.operators import extract as ex
 from syncforge.plans import central_jobs as cj
 from syncforge.plans import extract_jobs as ej
 from syncforge.plans.common import DEFAULT_AS_OF
-from syncforge.sources import topics
 from syncforge.specs import REGISTRY, SITE_TABLES
+from syncforge.streaming.schedule import sweep_on_schedule, sync_on_schedule
 
 AS_OF = DEFAULT_AS_OF
 CUTOFF = ex.lookback_cutoff(AS_OF)
@@ -78,18 +79,40 @@ def test_incremental_sync_sends_pending_once(spark, base, tmp_path):
         for r in model.rows(base, s.source):
             if _pending(r, s):
                 want.add((s.topic, r[list(r)[0]], r["LocationID"]))
-    out = str(tmp_path / "cycle")
-    first = ej.sync_cycle(spark, base, out, AS_OF)
-    sent = {(r["topic"], r["pk"], r["LocationID"]) for r in first["_messages"].collect()}
-    assert sent == want
-    for r in first["_messages"].where(F.col("topic") == "dbo.Test_Parameters").collect():
-        assert "CentralResultID" not in json.loads(r["value"])
-    # A second cycle over the marked tables sends nothing.
-    marked = str(tmp_path / "marked")
+    out, tables = str(tmp_path / "cycle"), lambda name: ej.site_table(spark, base, name)
+    ej.sync_cycle(spark, tables, out, AS_OF)
+    first = ej.published(spark, out).collect()
+    assert {(r["topic"], r["pk"], r["LocationID"]) for r in first} == want and len(first) == len(want)
+    assert all("CentralResultID" not in json.loads(r["value"]) for r in first)
+    # Another cycle sends nothing, and neither would one that only sees the marks.
+    ej.sync_cycle(spark, tables, out, AS_OF + dt.timedelta(seconds=1))
+    assert ej.published(spark, out).count() == len(want)
     for s in SITE_TABLES:
-        first[s.source].write.parquet(f"{marked}/{s.source}.parquet")
-    second = ej.incremental_messages(spark, marked, AS_OF)
-    assert second.isEmpty()
+        assert ex.select_pending(ej.with_marks(tables(s.source), s, ej.sent_rows(spark, out)), s, AS_OF).isEmpty()
+
+
+def test_a_row_added_between_two_cycles_is_sent_once_also_by_a_new_process(spark, small, tmp_path):
+    out, hidden = str(tmp_path), {"machine": "ID % 3 = 0", "test_parameters": "ResultID % 2 = 0"}
+
+    def tables(name):
+        live = ej.site_table(spark, small, name)
+        return live.where(f"NOT ({hidden[name]})") if name in hidden else live
+
+    sync_on_schedule(spark, tables, out, 1, times=1, now=lambda: AS_OF)
+    before = ej.published(spark, out).count()
+    hidden.clear()
+    sync_on_schedule(spark, tables, out, 1, times=2, now=iter([AS_OF + dt.timedelta(seconds=k) for k in (1, 2)]).__next__)
+    keys = [tuple(r) for r in ej.published(spark, out).select("topic", "pk", "LocationID").collect()]
+    want = {tuple(r) for r in ej.incremental_messages(spark, small).select("topic", "pk", "LocationID").collect()}
+    assert before < len(keys) == len(want) and set(keys) == want
+
+
+def test_sweeps_need_no_heartbeat(spark, small, tmp_path):
+    status = lambda: ej.site_table(spark, small, "producer_status")
+    sweep_on_schedule(spark, status, str(tmp_path), 1.0, times=2)
+    swept = spark.read.parquet(f"{tmp_path}/status")
+    assert swept.select("at").distinct().count() == 2 and swept.where("status <> 0").isEmpty()
+    assert swept.count() == 2 * status().count()
 
 
 def test_mark_synced_only_touches_sent_rows(spark, base):
@@ -157,12 +180,31 @@ def test_an_unreadable_table_stops_no_other_and_a_second_attempt_sends_only_the_
     for name in os.listdir(small):
         if name != "lab_orders.parquet":
             os.symlink(os.path.join(small, name), tables / name)
+    live = lambda name: ej.site_table(spark, str(tables), name)
     with pytest.raises(ExceptionGroup) as failed:
-        ej.sync_cycle(spark, str(tables), str(out), DEFAULT_AS_OF)
+        ej.sync_cycle(spark, live, str(out), DEFAULT_AS_OF)
     assert len(failed.value.exceptions) == 1
-    sent = topics.read_published(spark, f"{out}/topics").groupBy("topic").count().collect()
+    sent = ej.published(spark, out).groupBy("topic").count().collect()
     os.symlink(os.path.join(small, "lab_orders.parquet"), tables / "lab_orders.parquet")
-    ej.sync_cycle(spark, str(tables), str(out), DEFAULT_AS_OF)
-    after = {r[0]: r[1] for r in topics.read_published(spark, f"{out}/topics").groupBy("topic").count().collect()}
+    ej.sync_cycle(spark, live, str(out), DEFAULT_AS_OF)
+    after = {r[0]: r[1] for r in ej.published(spark, out).groupBy("topic").count().collect()}
     assert {r[0]: r[1] for r in sent} == {t: n for t, n in after.items() if t != "dbo.Orders"}
     assert after["dbo.Orders"] > 0
+
+
+def test_scan_and_publish_keep_every_row(spark, base):
+    assert sorted(map(repr, (r.asDict() for r in ej.table_scan(spark, base).collect()))) == sorted(map(repr, model.rows(base, "test_parameters")))
+    sent = ej.topic_publish(spark, base).collect()
+    orders = model.rows(base, "lab_orders")
+    assert {(r["topic"], r["key"]) for r in sent} == {("dbo.Orders", None)}
+    found = Counter((json.loads(r["value"])["OrderID"], json.loads(r["value"])["LocationID"]) for r in sent)
+    assert found == Counter((r["OrderID"], r["LocationID"]) for r in orders)
+
+
+def test_a_full_resend_ignores_flags(spark, small):
+    want = Counter()
+    for s in SITE_TABLES:
+        for r in model.rows(small, s.source):
+            if r["IsSync"] in (0, 1, None) and (not s.status_gate or (r["DbStatus"] or 0) in range(1, 6)):
+                want[s.topic, r[list(r)[0]], r["LocationID"]] += 1
+    assert Counter((r["topic"], r["pk"], r["LocationID"]) for r in ej.snapshot_resend(spark, small).collect()) == want

@@ -102,3 +102,30 @@ def test_site_rollup_counts_every_producer(spark, base):
         want[r["location_id"]] = (alive + (r["status"] == 1), dead + (r["status"] == 0))
     got = {r["location_id"]: (r["alive"], r["dead"]) for r in lj.heartbeat_site_rollup(spark, base).collect()}
     assert got == want and sum(map(sum, got.values())) > 0
+
+
+def test_history_equals_a_monitor_that_acts_out_every_minute(spark, base):
+    as_of, timeout, minute = DEFAULT_AS_OF, dt.timedelta(seconds=60), dt.timedelta(minutes=1)
+    arrived = {r["offset"]: r["timestamp"] for r in model.distinct_messages(base, "heartbeat_messages")}
+    beats = sorted((arrived[h["offset"]], h["offset"], h["producer_id"], h["last_heartbeat"]) for h in model.heartbeats(base))
+    beats = [b for b in beats if b[0] <= as_of]
+    state = {r["producer_id"]: [r["status"], r["last_heartbeat"]] for r in model.rows(base, "producer_status")}
+    want, first = [], beats[0][0]
+    sweep = first.replace(second=0, microsecond=0)
+    sweep += minute * (sweep < first)
+    k = 0
+    while sweep <= as_of or k < len(beats):
+        while k < len(beats) and (beats[k][0] <= sweep or sweep > as_of):
+            at, _, producer, last = beats[k]
+            if state.get(producer, [0])[0] != 1:
+                want.append((producer, at, 1, last))
+            state[producer] = [1, last]
+            k += 1
+        if sweep <= as_of:
+            for producer, (status, last) in state.items():
+                if status != 0 and last < sweep - timeout:
+                    want.append((producer, sweep, 0, last))
+                    state[producer][0] = 0
+        sweep += minute
+    got = [tuple(r) for r in lj.liveness_history(spark, base).select("producer_id", "changed_at", "status", "last_heartbeat").collect()]
+    assert sorted(got) == sorted(want) and any(status == 0 for _, _, status, _ in want)

@@ -4,25 +4,29 @@ import pytest
 
 from syncforge.plans import extract_jobs as ej
 from syncforge.plans.common import DEFAULT_AS_OF
-from syncforge.sources import topics
+from syncforge.sources.parts import write_part
 
 
 def _keys(messages):
     return sorted((r.topic, r.pk, r.LocationID) for r in messages.select("topic", "pk", "LocationID").collect())
 
 
-def test_stopped_cycle_is_finished(spark, small, tmp_path):
+@pytest.mark.parametrize("before", [True, False])
+def test_stopped_cycle_is_finished(spark, small, tmp_path, before):
+    """The stop comes before or after a table's messages were written; either way nothing counts as sent."""
     out = str(tmp_path / "cycle")
 
-    def publish(messages):
-        if not messages.where("topic = 'dbo.Patient_Details'").isEmpty():
+    def publish(messages, path, **part):
+        fails = part["source"] == "patient_details"
+        if not (fails and before):
+            write_part(messages, path, **part)
+        if fails:
             raise OSError("made up for the test")
-        topics.publish_to_folder(messages, f"{out}/topics")
 
     with pytest.raises(ExceptionGroup):
-        ej.sync_cycle(spark, small, out, DEFAULT_AS_OF, publish)
+        ej.sync_cycle(spark, lambda name: ej.site_table(spark, small, name), out, DEFAULT_AS_OF, publish)
     want = _keys(ej.incremental_messages(spark, small))
-    sent = _keys(topics.read_published(spark, f"{out}/topics"))
-    assert 0 < len(sent) < len(want)
-    assert _keys(ej.extract_restart(spark, small, out=out)) == want
+    logged = _keys(ej.sent_rows(spark, out))
+    assert 0 < len(logged) < len(want)
     assert _keys(ej.extract_restart(spark, small, out=out)) == want
+    assert _keys(ej.extract_restart(spark, small, out=out)) == want == _keys(ej.sent_rows(spark, out))
