@@ -5,7 +5,7 @@ asks for amounts of configurations that cover the histogram of lengths with
 the fewest sequences.  Multiplicative weights solve it: every length has a
 price that falls as it gets covered, and a knapsack over the prices finds the
 best configurations for the next step.  Whole copies are taken of the
-solution, the program is solved again for what is left, and the last few
+solution, the program is solved again for what is left, and the last
 pieces go where they fit best.
 """
 
@@ -17,8 +17,8 @@ STEPS = 60
 # How fast prices fall, how near to the best price a configuration must be to be used, how many are
 # used in a step, and which part of the scarcest length they cover.
 RATE, NEAR_BEST, AT_ONCE, STEP = 0.05, 0.99, 200, 0.4
-# Pieces left that are placed one by one.
-FEW = 5_000
+# Times that the program is solved, each time for what rounding left.
+SOLVED = 4
 
 Configuration = tuple[int, ...]  # lengths, longest first
 
@@ -63,20 +63,36 @@ def _solve(counts: np.ndarray, capacity: int) -> dict[Configuration, float]:
     return {c: a / covered.mean() for c, a in amounts.items()}
 
 
-def _place_rest(counts: np.ndarray, capacity: int) -> dict[Configuration, int]:
-    """Longest pieces first, each into the fullest sequence that has room."""
-    by_room: dict[int, list[list[int]]] = {}
+def best_fit(counts: np.ndarray, capacity: int) -> dict[Configuration, int]:
+    """Longest pieces first, each into the fullest sequence that has room.
+
+    Sequences that are filled alike are handled together, so the work depends on the
+    number of lengths.  A sequence takes all pieces of one length that fit, as it is then the fullest.
+    """
+    by_room: dict[int, list[tuple[Configuration, int]]] = {}
     for length in np.flatnonzero(counts)[::-1].tolist():
-        for _ in range(int(counts[length])):
-            room = min((r for r in by_room if r >= length), default=capacity)
-            held = by_room[room].pop() if room in by_room else []
-            if room in by_room and not by_room[room]:
-                del by_room[room]
-            held.append(length)
-            by_room.setdefault(room - length, []).append(held)
+        left = int(counts[length])
+        for room in [*sorted(r for r in by_room if r >= length), capacity]:
+            alike = by_room.pop(room, []) if room < capacity else [((), left)]
+            while alike and left:
+                held, copies = alike.pop()
+                most = room // length
+                whole = min(copies, left // most)
+                rest = left - whole * most if whole < copies and left - whole * most < most else 0
+                for times, these in ((most, whole), (rest, int(rest > 0))):
+                    if these:
+                        by_room.setdefault(room - times * length, []).append((held + (length,) * times, these))
+                        copies -= these
+                        left -= times * these
+                if copies and room < capacity:
+                    alike.append((held, copies))
+            if alike:
+                by_room.setdefault(room, []).extend(alike)
+            if not left:
+                break
     packed: dict[Configuration, int] = {}
-    for held in (h for same in by_room.values() for h in same):
-        packed[tuple(held)] = packed.get(tuple(held), 0) + 1
+    for held, copies in (group for alike in by_room.values() for group in alike):
+        packed[held] = packed.get(held, 0) + copies
     return packed
 
 
@@ -84,24 +100,25 @@ def configurations(counts: np.ndarray, capacity: int) -> dict[Configuration, int
     """Whole numbers of sequences for each configuration; together they hold every piece once.
 
     ``counts[i]`` is the number of pieces of length i, up to ``capacity``.  The
-    work depends on the capacity, not on the number of pieces.
+    program's amounts are rounded down and what they leave goes where it fits
+    best.  If fitting best from the start needs fewer sequences, as with some
+    histograms of many short pieces, that is taken.  The work depends on the
+    capacity, not on the number of pieces.
     """
     left = counts.astype(np.int64).copy()
+    if not left.any():
+        return {}
     packed: dict[Configuration, int] = {}
-    if left[capacity]:
-        packed[(capacity,)] = int(left[capacity])
-        left[capacity] = 0
-    while left.sum() > FEW:
-        taken = 0
+    for _ in range(SOLVED):
+        before = left.sum()
         for chosen, amount in sorted(_solve(left, capacity).items(), key=lambda x: (-x[1], x[0])):
             of, times = np.unique(chosen, return_counts=True)
             copies = int(min(np.floor(amount), (left[of] // times).min()))
             if copies:
                 packed[chosen] = packed.get(chosen, 0) + copies
                 left[of] -= copies * times
-                taken += copies
-        if not taken:
+        if left.sum() in (0, before):
             break
-    for chosen, copies in _place_rest(left, capacity).items():
+    for chosen, copies in best_fit(left, capacity).items():
         packed[chosen] = packed.get(chosen, 0) + copies
-    return packed
+    return min(packed, best_fit(counts, capacity), key=lambda found: sum(found.values()))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from syncforge.llm.configurations import configurations
+from syncforge.llm.configurations import best_fit, configurations
 from syncforge.llm.hamming import near_links
 from syncforge.llm.components import components
 from syncforge.llm.licenses import declared_licenses
@@ -165,16 +165,36 @@ def test_packing_places_every_token_once(docs, rows):
     assert max(ends.values()) <= 1024 and len(ends) <= -(-sum(r.length for r in got) // 1024) + 2
 
 
-def test_configurations_hold_every_piece():
-    counts = np.random.default_rng(2).integers(0, 300, 101)
-    counts[0] = 0
-    found = configurations(counts, 100)
-    held = np.zeros(101, int)
-    for chosen, copies in found.items():
-        assert sum(chosen) <= 100
-        np.add.at(held, list(chosen), copies)
-    assert (held == counts).all()
-    assert sum(found.values()) <= 1.05 * (counts * np.arange(101)).sum() / 100
+@pytest.mark.parametrize("lengths", [
+    lambda rng: rng.integers(1, 1025, 300_000), lambda rng: rng.lognormal(5, 1, 300_000), lambda rng: rng.normal(400, 120, 200_000),
+    lambda rng: rng.integers(1, 1025, 40), lambda rng: np.full(5, 1024), lambda rng: np.zeros(0)])
+def test_configurations_hold_every_piece_in_few_sequences(lengths):
+    counts = np.bincount(np.clip(lengths(np.random.default_rng(2)), 1, 1024).astype(int), minlength=1025)
+    tokens = (counts * np.arange(1025)).sum()
+    plain = best_fit(counts, 1024)
+    found = configurations(counts, 1024)
+    for some in (plain, found):
+        held = np.zeros(1025, int)
+        for chosen, copies in some.items():
+            assert sum(chosen) <= 1024 and copies > 0
+            np.add.at(held, list(chosen), copies)
+        assert (held == counts).all()
+    assert sum(found.values()) <= sum(plain.values())
+    if counts.sum() > 1000:
+        assert sum(found.values()) <= 1.007 * tokens / 1024
+
+
+def test_best_fit_of_alike_sequences_equals_fitting_piece_by_piece():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        counts = np.bincount(rng.integers(1, 31, rng.integers(1, 60)), minlength=31)
+        rooms = []
+        for length in np.repeat(np.arange(31), counts)[::-1].tolist():
+            room = min((r for r in rooms if r >= length), default=None)
+            if room is not None:
+                rooms.remove(room)
+            rooms.append((30 if room is None else room) - length)
+        assert sum(best_fit(counts, 30).values()) == len(rooms)
 
 
 def test_shards_are_even_and_repeatable(docs, rows, spark):

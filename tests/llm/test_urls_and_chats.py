@@ -2,8 +2,13 @@
 
 import hashlib
 import json
+import os
+from itertools import groupby
 
-from syncforge.llm.chat import formatted, read_back, turns_of
+import pyarrow.parquet as pq
+import pytest
+
+from syncforge.llm.chat import conversation_digests, formatted, read_back, turns_of
 from syncforge.llm.url_rules import judged
 
 
@@ -38,6 +43,8 @@ def test_chats_come_back_whole(spark):
     assert layouts[2] == ("conversations", [("user", said[1]), ("assistant", said[2]), ("x:\n", "")])
     assert layouts[4] == ("instruction", [("system", said[2]), ("assistant", "")])
     assert all(layouts[k] == (None, []) for k in (5, 6, 7))
+    assert {r.key: r.problem for r in formatted(df).where("formatted is null").collect()} == {
+        5: "unknown layout", 6: "no JSON object", 7: "no JSON object"}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     got = {r.key: r for r in read_back(formatted(df), "key", "place").collect()}
     assert set(got) == {1, 2, 3, 4}
@@ -46,3 +53,41 @@ def test_chats_come_back_whole(spark):
         loss = "".join(t for role, t in turns if role == "assistant")
         assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{a}\n{b}\n" for a, b in turns)))
         assert (r.loss_chars, r.loss_sha256) == (len(loss), digest(loss))
+
+
+# Made-up records that lack parts, have further ones, or hold values that are no text.
+ODD_RECORDS = {
+    '{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "tool_calls": [{"id": 7}]}]}': [("user", "hi"), ("assistant", "")],
+    '{"id": 3, "messages": [{"role": "user", "content": "hi", "name": "x"}], "place": {"messages": 1}}': [("user", "hi")],
+    '{"messages": [{"role": "user", "content": [{"type": "text", "text": "é"}]}, "plain"]}': [("user", '[{"type": "text", "text": "é"}]'), ("", "plain")],
+    '{"prompt": 12, "completion": true, "score": 0.5}': [("user", "12"), ("assistant", "true")],
+    '{"prompt": "a\\ud800b", "completion": null}': [("user", "a\ufffdb"), ("assistant", "")],
+    '{"conversations": []}': "no turns", '{"prompt": "alone"}': "unknown layout", '{}': "unknown layout", "[" * 100_000: "no JSON object",
+}
+
+
+def test_odd_records_lose_nothing_and_stop_nothing(spark):
+    df = spark.createDataFrame([(k, r, k, "x", "y") for k, r in enumerate(ODD_RECORDS)],
+                               "key long, record string, place long, formatted string, loss_start string")
+    got = df.select("key", turns_of("record").alias("t")).collect()
+    assert {r.key: r.t.problem or [tuple(x) for x in r.t.turns] for r in got} == dict(enumerate(ODD_RECORDS.values()))
+    rows = formatted(df)
+    assert rows.columns == ["key", "place", "formatted", "loss_start", "place_", "formatted_", "loss_start_", "loss_length", "problem"]
+    assert {r.key: r.n_turns for r in read_back(rows, "key", "place_").collect()} == {
+        k: len(turns) for k, turns in enumerate(ODD_RECORDS.values()) if isinstance(turns, list)}
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_conversations_equal_plain_code(spark, tables):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], tables, "conversations.parquet")
+    order = lambda r: (r["conv_id"], r["turn"], r["role"] or "", r["text"] or "")
+    rows = sorted((r for r in pq.read_table(path).to_pylist() if None not in (r["conv_id"], r["turn"])), key=order)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = {}
+    for conversation, turns in groupby(rows, key=lambda r: r["conv_id"]):
+        said = [(r["role"] or "", r["text"] or "") for r in turns]
+        loss = "".join(text for role, text in said if role == "assistant")
+        want[conversation] = (len(said), digest("".join(f"{a}\n{b}\n" for a, b in said)), len(loss), digest(loss))
+    df = spark.read.parquet(path).where("conv_id is not null and turn is not null")
+    got = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(df).collect()}
+    assert got == want
