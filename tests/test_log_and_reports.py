@@ -1,13 +1,17 @@
 """Jobs over whole logs and reporting tables against one-message-at-a-time versions."""
 
-from collections import Counter
+import datetime as dt
+from collections import Counter, defaultdict
 
 import model
+import numpy as np
+import pytest
 
 from syncforge.plans import central_jobs as cj
 from syncforge.plans import extract_jobs as ej
 from syncforge.plans import log_jobs as lj
 from syncforge.plans import report_jobs as rj
+from syncforge.plans.common import DEFAULT_AS_OF
 from syncforge.specs import BUSINESS_KEY, REGISTRY, SITE_TABLES, STATUS_GUARD, VERSION_LOG
 
 
@@ -101,3 +105,50 @@ def test_lost_rows_are_sent_again(spark, base):
 def test_report_has_every_result_once(spark, base):
     got = Counter((r.ResultID, r.LocationID) for r in rj.lab_results_report(spark, base).collect())
     assert got == Counter((r["ResultID"], r["LocationID"]) for r in model.rows(base, "test_parameters"))
+
+
+def test_turnaround_times(spark, base):
+    received, groups = defaultdict(list), defaultdict(list)
+    for r in model.rows(base, "test_parameters"):
+        received[r["OrderID"], r["LocationID"]].append(r["ResultReceivedDate"])
+    for r in model.rows(base, "lab_orders"):
+        dates, taken = received.get((r["OrderID"], r["LocationID"]), [None]), r["Samplecollectiontime"]
+        done = taken is not None and None not in dates
+        groups[r["LocationID"], r["TestCode"]].append((max(dates) - taken).total_seconds() / 60 if done else None)
+    got = {(r["LocationID"], r["TestCode"]): r for r in rj.turnaround_times(spark, base).collect()}
+    assert got.keys() == groups.keys()
+    for key, minutes in groups.items():
+        done = [m for m in minutes if m is not None]
+        assert (got[key]["orders"], got[key]["finished"]) == (len(minutes), len(done))
+        want = np.quantile(done, [0.5, 0.9]).tolist() if done else [None, None]
+        assert [got[key]["median"], got[key]["p90"]] == (pytest.approx(want) if done else want)
+
+
+def test_broken_references(spark, base):
+    central = {(r["OrderID"], r["LocationID"]): r for r in model.rows(base, "central_orders")}
+    tables = {t: model.status_guard(base, t, central if t == "dbo.Orders" else None)[1] if REGISTRY[t].rule == STATUS_GUARD
+              else model.latest(base, t) for t in rj.REFERENCES}
+    keys = {t: {(r[REGISTRY[t].first_col], r["LocationID"]) for r in rows.values()} for t, rows in tables.items()}
+    want = sorted((t, r[REGISTRY[t].first_col], r["LocationID"], c, r[c]) for t, rows in tables.items() for r in rows.values()
+                  for c, target in rj.REFERENCES[t].items() if r[c] is not None and (r[c], r["LocationID"]) not in keys[target])
+    assert sorted(map(tuple, rj.broken_references(spark, base).collect())) == want != []
+
+
+def test_stuck_extractors(spark, base):
+    alive, pending, arrived = Counter(), Counter(), {}
+    producers = {r["producer_id"]: (r["location_id"], r["last_heartbeat"], r["status"]) for r in model.rows(base, "producer_status")}
+    producers |= {h["producer_id"]: (h["location_id"], h["last_heartbeat"], 1) for h in model.heartbeats(base)}
+    for site, last, status in producers.values():
+        alive[model.to_int(site)] += status == 1 and last >= DEFAULT_AS_OF - dt.timedelta(hours=12)
+    for r in ej.incremental_messages(spark, base).select("LocationID").collect():
+        pending[r[0]] += 1
+    for r in model.distinct_messages(base):
+        fields = model.decode(r["value"])
+        if fields is not None and r["topic"] in {s.topic for s in SITE_TABLES}:
+            site = model.to_int(fields.get("LocationID"))
+            arrived[site] = max(arrived.get(site, r["timestamp"]), r["timestamp"])
+    for quiet in (60.0, 86400.0):
+        since = DEFAULT_AS_OF - dt.timedelta(seconds=quiet)
+        want = {(s, n, pending[s], arrived.get(s)) for s, n in alive.items() if n and pending[s] and (s not in arrived or arrived[s] < since)}
+        got = rj.stuck_extractors(spark, base, timeout=43200.0, quiet=quiet).collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)

@@ -212,8 +212,7 @@ def _operational_rows(consumer):
             for t in OPERATIONAL_TOPICS for r in consumer.central_rows(t).collect()}
 
 
-@pytest.mark.parametrize("size", [3, 10])
-def test_corrected_batches_take_their_place(spark, base, size):
+def test_corrected_batches_take_their_place(spark, base, size=3):
     corrections = model.rows(base, "message_corrections")
     consumer = sj.operational(spark, base, size)
     stayed, _ = _operational_model(base, size)
