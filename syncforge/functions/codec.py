@@ -36,6 +36,23 @@ def _parsed_object(text: Column) -> Column:
     return F.when(whole, F.get(both, F.lit(0)))
 
 
+# A member whose value is a fraction or has an exponent, and each number outside strings with what precedes it.
+_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
+_NUMBERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _as_written(text: Column, parsed: Column) -> Column:
+    """The members with fractions as the text has them (``1.50``, ``1e3``), where the parser would write them anew.
+
+    Numbers are quoted and the text is parsed again; lists and objects stay as
+    they were parsed first.  Few messages have fractions, and only they need this.
+    """
+    quoted = _parsed_object(F.regexp_replace(text, _NUMBERS, '$1"$2"'))
+    nested = lambda value: value.startswith("[") | value.startswith("{")
+    exact = F.map_zip_with(parsed, quoted, lambda _, first, again: F.when(nested(first), first).otherwise(again))
+    return F.when(text.rlike(_FRACTION), exact).otherwise(parsed)
+
+
 def _object_shaped(text: Column) -> Column:
     """The text, white space trimmed, starts with ``{`` and ends with ``}``."""
     core = F.btrim(text, F.lit(_JSON_SPACE))
@@ -59,7 +76,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.is_valid_utf8(text) & _object_shaped(text) & F.col("_parsed").isNotNull(),
         F.lit(False))
     decoded = parsed.select("*", F.inline(F.array(F.struct(
-        valid.alias("valid"), F.when(valid, F.col("_parsed")).alias("fields")))))
+        valid.alias("valid"), F.when(valid, _as_written(text, F.col("_parsed"))).alias("fields")))))
     return decoded.drop("_parsed")
 
 

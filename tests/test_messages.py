@@ -185,3 +185,16 @@ def test_changed_keys_within_error(spark, base):
     close = sum(abs(got[k][0] - len(v[0])) <= 0.05 * len(v[0]) for k, v in exact.items())
     assert close >= 0.95 * len(exact)
     assert all(got[k][1] == v[1] for k, v in exact.items())
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up messages; numbers within strings, lists and objects must stay as they are.
+    wanted = {
+        '{"a": 1.50, "b": "x\\" : 2.50, y", "c": -1e3, "d": 12, "e": true, "f": null, "g-1": 0.10}': {
+            "a": "1.50", "b": 'x" : 2.50, y', "c": "-1e3", "d": "12", "e": "true", "f": None, "g-1": "0.10"},
+        '{"a":1.0,"l":[1,2],"t":"2024-03-05T10:01:02.5"}': {"a": "1.0", "l": "[1,2]", "t": "2024-03-05T10:01:02.5"},
+        '{"a": 1.5, "long": "' + "line 1.5\\n" * 5000 + '"}': {"a": "1.5", "long": "line 1.5\n" * 5000},
+        '{"a": 1.}': None, '{"a": 01.5}': None,
+    }
+    df = spark.createDataFrame([(text,) for text in wanted], "value string")
+    assert {r["value"]: r["fields"] for r in with_decoded(df).select("value", "fields").collect()} == wanted
