@@ -1,6 +1,7 @@
 """Merges equal the one-message-at-a-time model of the consumer."""
 
 import model
+import pytest
 from pyspark.sql import functions as F
 
 from syncforge.operators import merge as m
@@ -105,3 +106,38 @@ def test_key_lookup(spark, base):
         want[offset] = (hit is not None, hit["DbStatus"] if hit else None)
     got = {r["offset"]: (r["found"], r["stored_status"]) for r in cj.key_lookup(spark, base).collect()}
     assert got == want
+
+
+def test_stored_orders_equal_the_merge(spark, small):
+    want = sorted(map(repr, cj.orders_central_merge(spark, small).collect()))
+    for write in (cj.table_write, cj.partitioned_central_write):
+        assert sorted(map(repr, write(spark, small).collect())) == want
+    resent = {(r["OrderID"], r["LocationID"]) for r in cj.snapshot_backfill_apply(spark, small).collect()}
+    assert resent >= {(r["OrderID"], r["LocationID"]) for r in model.rows(small, "central_orders")}
+
+
+def test_a_batch_rewrites_only_its_partitions_and_a_stopped_one_is_finished(spark, small, tmp_path, monkeypatch):
+    s, table, batch = REGISTRY["dbo.Orders"], str(tmp_path / "table"), str(tmp_path / "batch")
+    real = cj.replace_partitions
+    real(cj._placed(cj.central_orders(spark, small), s, 2), table, "site", "bucket")
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in (tmp_path / "table").rglob("part-*.parquet")}
+    before = files()
+    msgs = cj.accepted(spark, small, s.topic).where("LocationID = 117")
+
+    def stopped(rows, path, *by):  # half of the partitions are gone when it stops
+        real(rows.where("bucket = 0"), path, *by)
+        for f in (tmp_path / "table").glob("site=117/bucket=1/part-*"):
+            f.unlink()
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(cj, "replace_partitions", stopped)
+    with pytest.raises(OSError):
+        cj.apply_to_partitions(spark, table, msgs, s, batch, 2)
+    monkeypatch.setattr(cj, "replace_partitions", real)
+    for _ in range(2):
+        cj.apply_to_partitions(spark, table, msgs, s, batch, 2)
+    after = files()
+    assert {f for f in before if "site=117" not in f} == {f for f in after if after[f] == before.get(f)}
+    got = spark.read.schema(s.ddl).parquet(table).select(*s.names).collect()
+    want = m.status_guard_state(msgs, s.key_cols, s.names, stored=cj.central_orders(spark, small)).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
