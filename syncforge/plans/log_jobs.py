@@ -1,11 +1,15 @@
-"""Jobs over whole change logs: which fields sites send, and which messages are still needed."""
+"""Jobs over whole change logs: which fields sites send, which messages are still needed, and a copy without personal data."""
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncforge.functions.codec import present, to_integer, to_wall_time, typed, with_decoded
+from syncforge.operators import masking
 from syncforge.operators import validate as v
 from syncforge.operators.merge import effective_status
 from syncforge.plans.common import ADMIN_CHANGES, CHANGES, decoded_changes, prepare
@@ -87,3 +91,24 @@ def compact_change_log(spark: SparkSession, base: str) -> DataFrame:
     path = f"{run_dir(spark, 'compact_change_log')}/{CHANGES}.parquet"
     log.select("key", "value", "topic", "partition", "offset", "timestamp").write.parquet(path)
     return spark.read.parquet(path)
+
+
+def masked_change_log(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """Copy both change logs for developers and testers, with stand-ins for people, logins and authorisation keys.
+
+    Each log is written in its original form and works as before.  Messages
+    that can't be masked (unreadable, or of unknown topics) and unregistered
+    fields are left out.  The same ``secret`` gives the same stand-ins;
+    without one, a new one is drawn for this copy.  The result lists each
+    copied message with its untouched and its masked fields.
+    """
+    prepare(spark)
+    secret = secrets.token_bytes(32) if secret is None else secret
+    folder = run_dir(spark, "masked_change_log")
+    for name in (CHANGES, ADMIN_CHANGES):
+        records = with_decoded(distinct_rows(read_table(spark, base, name).where(v.routed()))).where("valid")
+        value = masking.message_value(masking.masked_fields(F.col("fields"), secret))
+        records.select("key", value.alias("value"), "topic", "partition", "offset", "timestamp").write.parquet(f"{folder}/{name}.parquet")
+    copies = with_decoded(reduce(DataFrame.unionByName, [read_table(spark, folder, name) for name in (CHANGES, ADMIN_CHANGES)]))
+    return copies.select("topic", "offset", F.map_filter("fields", lambda name, _: ~masking.is_personal(name)).alias("kept"),
+                         F.map_filter("fields", lambda name, _: masking.is_personal(name)).alias("masked"))
