@@ -1,4 +1,18 @@
-"""Wordings by which a text declares its licence, by label."""
+"""Wordings by which a text declares its licence, by label.
+
+These are the notices that licences ask for, and of licences without one the
+passage that tells them from others.
+"""
+
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or implied
+    warranties"""
 
 WORDINGS = {
     "mit": (
@@ -22,28 +36,68 @@ WORDINGS = {
         General Public License as published by the Free Software Foundation, either version 3 of the License, or
         (at your option) any later version.""",
     ),
-    "bsd": (
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer.""",
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version.""",
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+        the GNU General Public License, supplemented by the additional permissions listed below.""",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    ),
+    "mpl": (
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "Licensed under the Mozilla Public License, version 2.0.",
+    ),
+    "epl": (
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        2.0 which is available at https://www.eclipse.org/legal/epl-2.0""",
     ),
+    "bsd-2-clause": (f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",),
+    "bsd-3-clause": (f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",),
     "isc": (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
-    "cc-by": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "zlib": (
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions: The origin of this software must
+        not be misrepresented; you must not claim that you wrote the original software.""",
     ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "unlicense": (
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
     ),
-    "cc-by-sa": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc0": (
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+        """The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related
+        Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of
+        authorship and/or a database (each, a "Work").""",
     ),
 }
 
+# Creative Commons licences, by the terms in their names.
+_CC_TERMS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+WORDINGS |= {f"cc-{short}": (
+    f"Licensed under CC {short} 4.0.",
+    f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+) for short, terms in _CC_TERMS.items()}
+
 # Short phrases that name a licence by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}

@@ -1,14 +1,16 @@
 """Licence scans: which licences a text declares, and where.
 
 All known wordings are put into one suffix automaton over words.  Reading a
-text word by word, its state gives the longest run of words up to here that
-occurs in some wording.  Long runs in the order of a wording are chained; a
+text word by word, its states give the longest run of words up to here that
+occurs in each wording.  Long runs in the order of a wording are chained; a
 chain that covers most of the wording is a declaration, even if words were
-changed or left out.
+changed or left out.  Where wordings of several licences fit one passage, the
+one that explains most of its words counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -83,17 +85,25 @@ class SuffixAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
+    def _ended(self, state: int, length: int, word: int) -> Iterator[tuple[int, int, int]]:
+        """Each sequence whose longest run ending here doesn't go on with ``word``; where it ends there, and its length."""
+        seen: set[int] = set()
+        while length >= MIN_RUN:
+            onward = self.ends[self.next[state][word]] if word in self.next[state] else {}
+            for which, at in self.ends[state].items():
+                if which not in seen and which not in onward:
+                    yield which, at, length
+            seen.update(self.ends[state])
+            state = self.link[state]
+            length = self.length[state]
+
     def runs(self, words: list[int], start: int) -> dict[int, list[Run]]:
-        """Runs that can't be extended, of ``MIN_RUN`` words or more, by sequence; ``start`` is added to places."""
+        """Each sequence's own runs that can't be extended, of ``MIN_RUN`` words or more; ``start`` is added to places."""
         found: dict[int, list[Run]] = {}
         state = length = 0
         for end, word in enumerate([*words, -1]):
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
-                continue
-            if length >= MIN_RUN:
-                for which, at in self.ends[state].items():
-                    found.setdefault(which, []).append(Run(start + end - length, start + end, at - length))
+            for which, at, size in self._ended(state, length, word):
+                found.setdefault(which, []).append(Run(start + end - size, start + end, at - size))
             while state and word not in self.next[state]:
                 state = self.link[state]
                 length = self.length[state]
@@ -120,6 +130,23 @@ def chained(runs: list[Run], size: int) -> list[tuple[int, int, int]]:
     return list(chains.values())
 
 
+def best_explained(spans: list[dict], n_words: int) -> list[dict]:
+    """The spans without those that overlap one of another label with more words of its wording.
+
+    Licences share much of their wording: a notice of one covers most of its relatives' notices too.
+    """
+    if len({s["label"] for s in spans}) < 2:
+        return spans
+    labels = sorted({s["label"] for s in spans})
+    owner, kept = np.full(n_words, -1, np.int16), []
+    for span in sorted(spans, key=lambda s: (-s["words"], -s["covered"], s["label"], s["first_word"])):
+        held, own = owner[span["first_word"]:span["end_word"]], labels.index(span["label"])
+        if np.all((held == -1) | (held == own)):
+            held[:] = own
+            kept.append(span)
+    return kept
+
+
 class _Known(NamedTuple):
     vocabulary: np.ndarray  # sorted hashes of all known words
     automaton: SuffixAutomaton
@@ -169,8 +196,11 @@ def scan(texts: list[bytes]) -> list[dict]:
                 runs.setdefault((text, which), []).extend(some)
     for (text, which), some in runs.items():
         label, size = known.wordings[which]
-        found[text]["spans"] += [{"label": label, "first_word": a, "end_word": b, "covered": min(n / size, 1.0)}
+        found[text]["spans"] += [{"label": label, "first_word": a, "end_word": b, "covered": min(n / size, 1.0), "words": n}
                                  for a, b, n in chained(some, size) if n >= MIN_COVERED * size]
+    for f in found:
+        f["spans"] = [{name: s[name] for name in ("label", "first_word", "end_word", "covered")}
+                      for s in best_explained(f["spans"], f["n_words"])]
     return [{"n_words": f["n_words"], "n_base": len(f["places"]),
              "first_word": min(f["places"], default=None), "last_word": max(f["places"], default=None),
              "base_labels": ",".join(sorted(f["base"])),
@@ -184,7 +214,7 @@ def declared_licenses(text: Column | str) -> Column:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell where
     phrases like "MIT License" stand.  ``labels`` adds the licences whose
-    wording the text has, listed in ``spans`` with their place; ``score`` is
+    wording fits the text best, listed in ``spans`` with their place; ``score`` is
     the largest share of a wording that is covered.
     """
     @F.arrow_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
