@@ -119,6 +119,24 @@ def test_conform_columns(spark, base):
     assert got == want
 
 
+def test_route_by_topic(spark, base):
+    want = {(r["topic"], r["offset"]): r["topic"] in REGISTRY for r in model.distinct_messages(base)}
+    got = mj.route_by_topic(spark, base).collect()
+    assert len(got) == len(want) and {(r.topic, r.offset): r.routed for r in got} == want
+    assert set(want.values()) == {True, False}
+
+
+def test_parse_dates(spark, base):
+    dates = ["CreatedDate", "ResultReceivedDate", "ResultUpdateDate", "ModifiedDate"]
+    want = {}
+    for r in model.distinct_messages(base):
+        fields = model.decode(r["value"])
+        if r["topic"] == "dbo.Test_Parameters" and fields is not None:
+            want[r["offset"]] = tuple(model.to_ts(fields.get(c)) for c in dates)
+    got = mj.parse_dates(spark, base).select("offset", *dates).collect()
+    assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
+
+
 def test_duplicate_deliveries(spark, base):
     groups = {}
     for r in model.distinct_messages(base):
