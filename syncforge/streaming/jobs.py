@@ -27,13 +27,16 @@ from syncforge.specs import OPERATIONAL_TOPICS
 from syncforge.streaming.consumers import ATOMIC_BATCH, QUARANTINED, CentralConsumer, NewMessages, consume, run_stream
 
 
-def log_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1
-               ) -> DataFrame:
-    """A log table read as a stream from its start, a bounded number of files per batch."""
+# Bytes of log files that a micro-batch takes, or one file if that is larger.  Every micro-batch
+# has a fixed cost and looks at what is stored, so a long log must not be read in many small ones.
+BATCH_BYTES = 1 << 30
+
+
+def log_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A log table read as a stream from its start, in micro-batches of bounded size, however many files it has."""
     prepare(spark)
     path = f"{base}/{name}.parquet"
-    reader = (spark.readStream.schema(ENVELOPE_DDL)
-              .option("maxFilesPerTrigger", files_per_trigger))
+    reader = spark.readStream.schema(ENVELOPE_DDL).option("maxBytesPerTrigger", BATCH_BYTES)
     files = spark.read.schema(ENVELOPE_DDL).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         # A single file can't be a stream source itself: read its folder, and no other file in it.

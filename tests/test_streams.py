@@ -17,6 +17,14 @@ from syncforge.specs import OPERATIONAL_TOPICS, REGISTRY, STATUS_GUARD
 from syncforge.streaming import consumers
 from syncforge.streaming import jobs as sj
 
+BATCH_BYTES = sj.BATCH_BYTES
+
+
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    """Logs of several files are read in several micro-batches, though these are small."""
+    monkeypatch.setattr(sj, "BATCH_BYTES", 1)
+
 
 def _lenient_model(base):
     central = {(r["OrderID"], r["LocationID"]): r for r in model.rows(base, "central_orders")}
@@ -308,3 +316,16 @@ def test_summary_and_alerts(spark, small):
     got = {(r["batch"], r["topic"], r["outcome"]): r for r in sj.batch_summary(spark, small, 20).collect()}
     assert {k: r["messages"] for k, r in got.items()} == want
     assert all(r["failed"] == (k[2] == "quarantined") for k, r in got.items())
+
+
+@pytest.mark.parametrize("name", ["change_messages", "heartbeat_messages"])
+def test_small_files_share_a_micro_batch(spark, small, tmp_path, monkeypatch, name):
+    """A log's number of files doesn't set the number of micro-batches, each of which has a fixed cost."""
+    split, seen = _split_log(spark, small, tmp_path / "tables", name), []
+    rows = spark.read.parquet(f"{split}/{name}.parquet").count()
+    for size in (BATCH_BYTES, 1):
+        monkeypatch.setattr(sj, "BATCH_BYTES", size)
+        sizes = []
+        consumers.run_stream(sj.log_stream(spark, split, name), lambda batch, _: sizes.append(batch.count()), str(tmp_path / str(size)))
+        seen.append((len(sizes), sum(sizes)))
+    assert seen == [(1, rows), (3, rows)]
