@@ -188,9 +188,11 @@ _HEARD_DDL = "`offset` bigint, producer_id string, producer_name string, locatio
 def heard(spark: SparkSession, base: str, out: str, rows=lambda new: new) -> DataFrame:
     """Valid heartbeats of the stream, reduced by ``rows`` in each micro-batch; invalid ones go to quarantine."""
     def handle(batch: DataFrame, run: int) -> None:
-        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"]))
+        # Both writes read the decoded messages, which are kept so that they are parsed once.
+        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"])).select("offset", "value", "valid", "fields").persist()
         write_part(rows(lv.valid_heartbeats(decoded)), f"{out}/heard", run=run)
         write_part(lv.heartbeat_quarantine(decoded), f"{out}/quarantine", run=run)
+        decoded.unpersist()
 
     run_stream(log_stream(spark, base, HEARTBEATS), handle, f"{out}/checkpoint")
     return read_parts(spark, f"{out}/heard", _HEARD_DDL).drop("run")

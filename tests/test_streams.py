@@ -329,3 +329,15 @@ def test_small_files_share_a_micro_batch(spark, small, tmp_path, monkeypatch, na
         consumers.run_stream(sj.log_stream(spark, split, name), lambda batch, _: sizes.append(batch.count()), str(tmp_path / str(size)))
         seen.append((len(sizes), sum(sizes)))
     assert seen == [(1, rows), (3, rows)]
+
+
+def test_heartbeats_are_decoded_once(spark, small, monkeypatch, capsys):
+    """Heartbeats and quarantine are both written from the messages decoded before."""
+    def write(rows, *args, **kwargs):
+        rows.explain()
+        write_part(rows, *args, **kwargs)
+
+    monkeypatch.setattr(sj, "write_part", write)
+    sj.producer_outages(spark, small)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
