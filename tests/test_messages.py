@@ -216,3 +216,10 @@ def test_numbers_keep_their_text(spark):
     }
     df = spark.createDataFrame([(text,) for text in wanted], "value string")
     assert {r["value"]: r["fields"] for r in with_decoded(df).select("value", "fields").collect()} == wanted
+
+
+def test_a_message_is_parsed_once(spark, capsys):
+    """Besides, one with fractions is parsed again with its numbers quoted."""
+    with_decoded(spark.createDataFrame([(b'{"a": 1.50}',)], "value binary")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("from_json(") == 2
