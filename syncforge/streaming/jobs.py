@@ -189,7 +189,8 @@ def heard(spark: SparkSession, base: str, out: str, rows=lambda new: new) -> Dat
     """Valid heartbeats of the stream, reduced by ``rows`` in each micro-batch; invalid ones go to quarantine."""
     def handle(batch: DataFrame, run: int) -> None:
         # Both writes read the decoded messages, which are kept so that they are parsed once.
-        decoded = with_decoded(batch.dropDuplicates(["topic", "offset"])).select("offset", "value", "valid", "fields").persist()
+        # All have the same topic, so the sort that finds repeated ones compares offsets first.
+        decoded = with_decoded(batch.dropDuplicates(["offset", "topic"])).select("offset", "value", "valid", "fields").persist()
         write_part(rows(lv.valid_heartbeats(decoded)), f"{out}/heard", run=run)
         write_part(lv.heartbeat_quarantine(decoded), f"{out}/quarantine", run=run)
         decoded.unpersist()
