@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
@@ -27,6 +28,11 @@ def write_part(rows: DataFrame, path: str, **part: int | str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path)
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)])
+
+
 def read_parts(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """All parts, with the columns of ``ddl`` (which names the parts' columns too); no rows before the first part."""
     try:
@@ -34,4 +40,4 @@ def read_parts(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], ddl)
+        return no_rows(spark, ddl)

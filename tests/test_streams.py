@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from syncforge.plans import liveness_jobs as lj
 from syncforge.plans import message_jobs as mj
-from syncforge.sources.parts import write_part
+from syncforge.sources.parts import read_parts, write_part
 from syncforge.sources.tables import read_table
 from syncforge.specs import OPERATIONAL_TOPICS, REGISTRY, STATUS_GUARD
 from syncforge.streaming import consumers
@@ -341,3 +341,12 @@ def test_heartbeats_are_decoded_once(spark, small, monkeypatch, capsys):
     sj.producer_outages(spark, small)
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_joins_with_parts_not_written_yet_fall_away(spark, tmp_path):
+    """A first micro-batch has nothing stored to compare with, and spends no job on it."""
+    stored = read_parts(spark, str(tmp_path / "none"), consumers.LEDGER_DDL)
+    assert stored.count() == 0 and stored.schema["key"].dataType.simpleString() == "array<bigint>"
+    joined = spark.range(10).join(stored.select("offset"), F.col("id") == F.col("offset"), "left_anti")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 10
