@@ -29,7 +29,7 @@ from syncforge.operators import outcomes as oc
 from syncforge.operators import validate as v
 from syncforge.operators.extract import wall_time
 from syncforge.operators.ordering import global_rank
-from syncforge.sources.parts import read_parts, replace_partitions, write_part
+from syncforge.sources.parts import no_rows, read_parts, replace_partitions, write_part
 from syncforge.specs import BUSINESS_KEY, OPERATIONAL_TOPICS, REGISTRY, VERSION_LOG
 
 ATOMIC_BATCH = 200
@@ -63,7 +63,8 @@ class NewMessages:
             self._newest = dict(map(tuple, stored.groupBy("topic").agg(F.max("offset")).collect()))
         spans = batch.groupBy("topic").agg(F.min("offset"), F.max("offset")).collect()
         late = {t: (low, high) for t, low, high in spans if low <= self._newest.get(t, -1)}
-        new = batch.dropDuplicates(["topic", "offset"])
+        # This sorts the messages; numbers are compared much faster than topic names, so offsets come first.
+        new = batch.dropDuplicates(["offset", "topic"])
         if late:
             offsets = F.col("offset").between(min(low for low, _ in late.values()), max(high for _, high in late.values()))
             seen = stored.where(F.col("topic").isin(list(late)) & offsets).select("topic", "offset")
@@ -192,7 +193,7 @@ class CentralConsumer:
     def finish(self) -> None:
         """Apply the last, unfilled operational batch, as the log has ended.  Should messages follow, they still join it."""
         if not self.rows().where(F.col("outcome") == WAITING).isEmpty():
-            self._write_between(self._operational(self.spark.createDataFrame([], LEDGER_DDL), self.rows(), ended=True))
+            self._write_between(self._operational(no_rows(self.spark, LEDGER_DDL), self.rows(), ended=True))
 
     def replay(self, corrections: DataFrame) -> None:
         """Apply quarantined batches whose messages are all valid once ``corrections`` replace their values.
