@@ -58,20 +58,28 @@ class NewMessages:
 
     def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier one had, once each; ``late`` then lists topics with older ones."""
+        return self.among(once_each(batch), batch_id)
+
+    def among(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The same for a batch that has each message once.  It is read twice."""
         stored = self._stored(batch_id)
         if self._next != batch_id:  # a new process, or a repeated batch
             self._newest = dict(map(tuple, stored.groupBy("topic").agg(F.max("offset")).collect()))
-        spans = batch.groupBy("topic").agg(F.min("offset"), F.max("offset")).collect()
+        spans = messages.groupBy("topic").agg(F.min("offset"), F.max("offset")).collect()
         late = {t: (low, high) for t, low, high in spans if low <= self._newest.get(t, -1)}
-        # This sorts the messages; numbers are compared much faster than topic names, so offsets come first.
-        new = batch.dropDuplicates(["offset", "topic"])
         if late:
             offsets = F.col("offset").between(min(low for low, _ in late.values()), max(high for _, high in late.values()))
             seen = stored.where(F.col("topic").isin(list(late)) & offsets).select("topic", "offset")
-            new = new.join(seen, ["topic", "offset"], "left_anti")
+            messages = messages.join(seen, ["topic", "offset"], "left_anti")
         self._newest |= {t: max(high, self._newest.get(t, -1)) for t, _, high in spans}
         self._next, self.late = batch_id + 1, list(late)
-        return new
+        return messages
+
+
+def once_each(batch: DataFrame) -> DataFrame:
+    """The batch without repeated messages."""
+    # This sorts the messages; numbers are compared much faster than topic names, so offsets come first.
+    return batch.dropDuplicates(["offset", "topic"])
 
 
 def _position(row=None) -> Column:
@@ -128,13 +136,18 @@ class CentralConsumer:
 
     def process(self, batch: DataFrame, run: int) -> None:
         """Apply micro-batch number ``run``."""
-        messages = oc.addressed(with_decoded(self._new.of(batch, run))).persist()
+        # Reading the stream's files again costs more than reading what is kept of them, so all else starts from that.
+        decoded = oc.addressed(with_decoded(once_each(batch))).persist()
+        messages = self._new.among(decoded, run)
+        if self._new.late:
+            messages = messages.persist()
         operational = F.col("topic").isin(OPERATIONAL_TOPICS)
         parts = self._clinical(messages.where(~operational), run)
         parts += self._operational(messages.where(operational), self.rows(before=run))
         self._write(parts, run)
         write_part(v.missing_field_audit(messages), f"{self.out}/audit", run=run)
         messages.unpersist()
+        decoded.unpersist()
 
     def _clinical(self, messages: DataFrame, run: int) -> list[DataFrame]:
         messages = messages.withColumns({"place": F.col("offset"), "revised": F.lit(False)})
@@ -153,7 +166,7 @@ class CentralConsumer:
         stored = [df.select(F.lit(t).alias("topic"), F.array(*REGISTRY[t].key_cols).alias("key"), F.col("DbStatus").alias("status"))
                   for t, df in self.initial.items()]
         labelled = oc.clinical_outcomes(rows, stored=_union(stored)).select("topic", "offset", "was", "outcome", "reason")
-        new = good.drop("reason").join(labelled.where("was is null").drop("was"), ["topic", "offset"])
+        new = _joined(good.drop("reason"), labelled.where("was is null").drop("was"))
         parts = [bad, new.drop("value")]
         if self._new.late:
             changed = labelled.where("was is not null").where(~F.col("was").eqNullSafe(F.struct("outcome", "reason")))
@@ -177,16 +190,20 @@ class CentralConsumer:
         columns = [c for c in _ENTRY if c not in ("place", "batch", "outcome")]
         rows = messages.withColumn("revised", F.lit(False)).select(*columns).unionByName(again.select(*columns))
         start = (batch - 1) * self.batch_size
-        ranked = global_rank(rows, ["timestamp", "topic", "offset"], name="place").withColumn("place", F.col("place") + start)
+        # Only what decides is sorted and compared; the messages themselves join the result.
+        ranked = global_rank(rows.select("timestamp", "topic", "offset", "key", "applies", F.col("reason").isNotNull().alias("bad")),
+                             ["timestamp", "topic", "offset"], name="place").withColumn("place", F.col("place") + start)
         ranked = ranked.withColumn("batch", F.floor(F.col("place") / self.batch_size).cast("bigint") + 1)
         # No batch has more than batch_size messages, so this grouping has no hot key.
-        batches = ranked.groupBy("batch").agg(F.bool_or(F.col("reason").isNotNull()).alias("failed"),
+        batches = ranked.groupBy("batch").agg(F.bool_or("bad").alias("failed"),
                                               ((F.count(F.lit(1)) == self.batch_size) | ended).alias("full"))
         ranked = ranked.join(batches, "batch")
         held = F.when(~F.col("full"), WAITING).when(F.col("failed"), QUARANTINED)
         known = past.where((F.col("batch") < batch) & (F.col("outcome") == m.INSERT)).select("topic", "key")
-        applied = oc.operational_outcomes(ranked.where(held.isNull()).drop("failed", "full"), known)
-        return [ranked.withColumn("outcome", held).where("outcome is not null").drop("failed", "full"), applied]
+        applied = oc.operational_outcomes(ranked.where(held.isNull()), known)
+        decided = ["topic", "offset", "place", "batch", "outcome"]
+        kept = ranked.withColumn("outcome", held).where("outcome is not null")
+        return [_joined(rows, kept.select(*decided).unionByName(applied.select(*decided)))]
 
     # ------------------------------------------------------------ between runs
 
@@ -242,7 +259,8 @@ class CentralConsumer:
             rows = rows.where(F.col(spec.location_col).isin(sites))
         kept = ["Id", "CreateDate"] if spec.rule == BUSINESS_KEY else []
         changing = [c for c in spec.names if c not in kept]
-        merged = rows.groupBy("row").agg(
+        # Equal rows are found by sorting, and numbers are compared much faster than keys.
+        merged = rows.groupBy(F.xxhash64("row").alias("hash"), "row").agg(
             F.min_by(F.struct(F.col("offset").alias("first_offset"), *kept), "place").alias("first"),
             F.max_by(F.struct(F.col("offset").alias("last_offset"), *changing), "place").alias("last")).select("first.*", "last.*")
         if spec.rule == VERSION_LOG:
@@ -282,6 +300,15 @@ class CentralConsumer:
         write_part(self.spark.range(1).select(F.lit(len(touched)).alias("topics")), f"{self.out}/stored", run=last[0], step=last[1])
 
 
+def _joined(messages: DataFrame, decided: DataFrame) -> DataFrame:
+    """Messages with what was decided about them.
+
+    Whole messages are slow to sort.  The rows about them are short and unique,
+    so no task gets many of them, and each keeps its share in memory instead.
+    """
+    return messages.join(decided.hint("shuffle_hash"), ["offset", "topic"])
+
+
 def _union(frames: list[DataFrame]) -> DataFrame | None:
     out = None
     for df in frames:

@@ -350,3 +350,11 @@ def test_joins_with_parts_not_written_yet_fall_away(spark, tmp_path):
     joined = spark.range(10).join(stored.select("offset"), F.col("id") == F.col("offset"), "left_anti")
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
     assert joined.count() == 10
+
+
+def test_only_what_decides_is_ranked(spark, small, monkeypatch):
+    """Operational messages are put in order without their contents, which are long."""
+    ranked, real = [], consumers.global_rank
+    monkeypatch.setattr(consumers, "global_rank", lambda rows, *args, **kwargs: ranked.append(rows.columns) or real(rows, *args, **kwargs))
+    sj.batch_summary(spark, small, 20)
+    assert ranked and not any({"value", "fields"} & set(columns) for columns in ranked)
