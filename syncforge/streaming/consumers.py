@@ -219,18 +219,25 @@ class CentralConsumer:
         rows that it touches are decided anew.  Other batches stay in quarantine.
         """
         rows = self.rows().where(F.col("topic").isin(OPERATIONAL_TOPICS))
-        better = corrections.select("topic", "offset", F.col("value").alias("better"))
-        held = rows.where(F.col("outcome") == QUARANTINED).join(better, ["topic", "offset"], "left").select(
-            "topic", "offset", "timestamp", "place", "batch", F.coalesce("better", "value").alias("value"))
-        held = oc.addressed(with_decoded(held))
-        failing = held.where("reason is not null").select("batch").distinct()
-        released = held.join(failing, "batch", "left_anti").drop("valid").persist()
+        held = rows.where(F.col("outcome") == QUARANTINED)
+        place = ["topic", "offset", "timestamp", "place", "batch"]
+        # The ledger has all other messages decoded already.
+        mended = held.select(*place).join(corrections.where("value is not null").select("topic", "offset", "value"), ["topic", "offset"])
+        mended = oc.addressed(with_decoded(mended)).persist()
+        failing = held.where("reason is not null").select("topic", "offset", "batch").join(
+            mended.select("topic", "offset"), ["topic", "offset"], "left_anti").select("batch")
+        failing = failing.unionByName(mended.where("reason is not null").select("batch")).distinct()
+        free = held.select("batch").distinct().join(failing, "batch", "left_anti")
+        better = mended.drop("valid")
+        released = (held.select(*better.columns).join(better.select("topic", "offset"), ["topic", "offset"], "left_anti")
+                    .unionByName(better).join(free, "batch").persist())
         if not released.isEmpty():
             around = rows.where(F.col("outcome").isin(*oc.APPLIED)).join(
                 released.select("topic", "key").distinct(), ["topic", "key"], "left_semi")
             both = released.unionByName(around.select(*released.columns))
             self._write_between([oc.operational_outcomes(both).withColumn("revised", F.lit(True))])
         released.unpersist()
+        mended.unpersist()
 
     # ---------------------------------------------------------------- results
 

@@ -358,3 +358,12 @@ def test_only_what_decides_is_ranked(spark, small, monkeypatch):
     monkeypatch.setattr(consumers, "global_rank", lambda rows, *args, **kwargs: ranked.append(rows.columns) or real(rows, *args, **kwargs))
     sj.batch_summary(spark, small, 20)
     assert ranked and not any({"value", "fields"} & set(columns) for columns in ranked)
+
+
+def test_replay_decodes_corrected_messages_only(spark, small, monkeypatch):
+    consumer, decoded, real = sj.operational(spark, small, 5), [], consumers.with_decoded
+    held = {(r["topic"], r["offset"]) for r in consumer.quarantined().collect()}
+    monkeypatch.setattr(consumers, "with_decoded", lambda rows: decoded.append(rows.count()) or real(rows))
+    corrections = read_table(spark, small, "message_corrections")
+    consumer.replay(corrections)
+    assert decoded == [len(held & {(r["topic"], r["offset"]) for r in corrections.collect()})]
