@@ -39,7 +39,10 @@ def clinical_outcomes(messages: DataFrame, stored: DataFrame | None = None) -> D
     ``stored`` has ``topic``, ``key`` and ``status`` of rows that were there before
     all messages.  Tables without a status guard insert a key once and then update it.
     """
-    labelled = m.status_guard_outcomes(messages, ["topic", "key"], stored=stored, status="status", present="status_present")
+    # Rows are sorted by key; a number in front settles nearly all comparisons, where topic names begin alike.
+    hashed = lambda df: df.withColumn("_hash", F.xxhash64("topic", "key"))
+    labelled = m.status_guard_outcomes(hashed(messages), ["_hash", "topic", "key"], stored=None if stored is None else hashed(stored),
+                                       status="status", present="status_present").drop("_hash")
     guarded = F.col("topic").isin(GUARDED)
     plain = F.when(F.col("outcome") == m.INSERT, m.INSERT).otherwise(m.UPDATE)
     return labelled.withColumns({"outcome": F.when(guarded, F.col("outcome")).otherwise(plain),

@@ -367,3 +367,15 @@ def test_replay_decodes_corrected_messages_only(spark, small, monkeypatch):
     corrections = read_table(spark, small, "message_corrections")
     consumer.replay(corrections)
     assert decoded == [len(held & {(r["topic"], r["offset"]) for r in corrections.collect()})]
+
+
+def test_outcomes_join_messages_without_sorting_them(spark, small, monkeypatch, capsys):
+    """Neither the join nor the write of the ledger sorts whole messages."""
+    def write(rows, path, **part):
+        if path.endswith("ledger"):
+            rows.explain()
+        write_part(rows, path, **part)
+
+    monkeypatch.setattr(consumers, "write_part", write)
+    sj.stream_restart_recovery(spark, small)
+    assert "ShuffledHashJoin [offset" in capsys.readouterr().out
