@@ -79,7 +79,13 @@ class NewMessages:
 def once_each(batch: DataFrame) -> DataFrame:
     """The batch without repeated messages."""
     # This sorts the messages; numbers are compared much faster than topic names, so offsets come first.
-    return batch.dropDuplicates(["offset", "topic"])
+    # Few are repeated, so they are brought together first: looking for them before that would sort them twice.
+    return batch.repartition("offset", "topic").dropDuplicates(["offset", "topic"])
+
+
+def _alone() -> Column:
+    """The offset of a message whose key is incomplete: it matches no row and makes one of its own."""
+    return F.when(F.exists("key", lambda k: k.isNull()), F.col("offset")).alias("alone")
 
 
 def _position(row=None) -> Column:
@@ -137,11 +143,13 @@ class CentralConsumer:
     def process(self, batch: DataFrame, run: int) -> None:
         """Apply micro-batch number ``run``."""
         # Reading the stream's files again costs more than reading what is kept of them, so all else starts from that.
-        decoded = oc.addressed(with_decoded(once_each(batch))).persist()
+        # A valid clinical message is never decoded again, so its bytes aren't kept.
+        operational = F.col("topic").isin(OPERATIONAL_TOPICS)
+        decoded = oc.addressed(with_decoded(once_each(batch)))
+        decoded = decoded.withColumn("value", F.when(operational | F.col("reason").isNotNull(), F.col("value"))).drop("partition").persist()
         messages = self._new.among(decoded, run)
         if self._new.late:
             messages = messages.persist()
-        operational = F.col("topic").isin(OPERATIONAL_TOPICS)
         parts = self._clinical(messages.where(~operational), run)
         parts += self._operational(messages.where(operational), self.rows(before=run))
         self._write(parts, run)
@@ -252,12 +260,38 @@ class CentralConsumer:
     def audit(self) -> DataFrame:
         return read_parts(self.spark, f"{self.out}/audit", AUDIT_DDL).drop("run")
 
-    def central_rows(self, topic: str, sites: list[int] | None = None) -> DataFrame:
-        """The central table of a topic, with the offsets of the messages that created and last changed each row."""
+    def _deciding(self, touched: dict[str, set[int]], everywhere: bool) -> DataFrame:
+        """The applied messages that central tables take their rows from, for all tables in one pass.
+
+        These are the last message of each row, and the first where the table
+        keeps some of its fields.  ``touched`` has the sites by topic; other
+        sites are left out unless all count.
+        """
+        sites = F.lit(False)
+        for topic, found in touched.items():
+            here = F.lit(True) if everywhere else F.try_element_at("key", F.lit(-1)).isin(sorted(found - {None}))
+            sites = sites | ((F.col("topic") == topic) & here)
+        applied = self.rows().where(F.col("outcome").isin(*oc.APPLIED) & sites)
+        keeping = F.col("topic").isin([t for t, s in REGISTRY.items() if s.rule == BUSINESS_KEY])
+        # Places are unique within a topic, so only they and the keys are grouped.
+        row = [F.xxhash64("topic", "key").alias("hash"), "topic", "key", _alone()]
+        ends = applied.select(*row, "place").groupBy("hash", "topic", "key", "alone").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        places = F.when(keeping & (F.col("first") < F.col("last")), F.array("first", "last")).otherwise(F.array("last"))
+        ends = ends.select("topic", F.explode(places).alias("place"))
+        # In order of topics, a table's messages are found without reading all others.
+        return (applied.select("topic", "place", "offset", "key", "fields").join(ends.hint("shuffle_hash"), ["place", "topic"])
+                .sortWithinPartitions("topic"))
+
+    def central_rows(self, topic: str, sites: list[int] | None = None, applied: DataFrame | None = None) -> DataFrame:
+        """The central table of a topic, with the offsets of the messages that created and last changed each row.
+
+        ``applied`` has the messages to take it from, if not all that were applied.
+        """
         spec = REGISTRY[topic]
-        applied = self.rows().where((F.col("topic") == topic) & F.col("outcome").isin(*oc.APPLIED))
-        alone = F.when(F.exists("key", lambda k: k.isNull()), F.col("offset"))
-        rows = applied.select("place", "offset", F.struct("key", alone.alias("alone")).alias("row"), *typed_columns(spec))
+        if applied is None:
+            applied = self.rows().where(F.col("outcome").isin(*oc.APPLIED))
+        rows = applied.where(F.col("topic") == topic).select(
+            "place", "offset", F.struct("key", _alone()).alias("row"), *typed_columns(spec))
         if topic in self.initial:
             row = F.struct(F.array(*[F.col(c).cast("bigint") for c in spec.key_cols]).alias("key"), F.lit(None).cast("bigint").alias("alone"))
             rows = self.initial[topic].select(F.lit(-1).cast("bigint").alias("place"), F.lit(None).cast("bigint").alias("offset"),
@@ -296,14 +330,18 @@ class CentralConsumer:
         for topic, site in new.where(changed).select("topic", F.try_element_at("key", F.lit(-1))).distinct().collect():
             touched.setdefault(topic, set()).add(site)
 
+        deciding = self._deciding(touched, everywhere=since is None).persist()
+
         def write(topic: str) -> None:
             spec = REGISTRY[topic]
-            rows = self.central_rows(topic, sorted(touched[topic] - {None}) if since else None).select(*spec.names)
+            rows = self.central_rows(topic, sorted(touched[topic] - {None}) if since else None, deciding).select(*spec.names)
             replace_partitions(rows.withColumn("site", F.col(spec.location_col)), f"{self.out}/central/{spec.table}", "site")
 
         # Small tables leave most of a cluster idle, so several are written at once.
+        deciding.count()  # so that none of them computes these messages again
         with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
             list(pool.map(write, touched if since else touched.keys() | self.initial.keys()))
+        deciding.unpersist()
         write_part(self.spark.range(1).select(F.lit(len(touched)).alias("topics")), f"{self.out}/stored", run=last[0], step=last[1])
 
 

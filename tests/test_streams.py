@@ -379,3 +379,23 @@ def test_outcomes_join_messages_without_sorting_them(spark, small, monkeypatch,
     monkeypatch.setattr(consumers, "write_part", write)
     sj.stream_restart_recovery(spark, small)
     assert "ShuffledHashJoin [offset" in capsys.readouterr().out
+
+
+def test_all_tables_are_written_from_one_pass_over_the_ledger(spark, small, monkeypatch):
+    """The first time and after a replay, which changes some sites only."""
+    write = consumers.CentralConsumer.write_tables
+    monkeypatch.setattr(consumers.CentralConsumer, "write_tables", lambda self: None)
+    consumer = sj.operational(spark, small, 5)
+    for step in ("first", "replay"):
+        if step == "replay":
+            consumer.replay(read_table(spark, small, "message_corrections"))
+        with monkeypatch.context() as counted:
+            reads, rows = [], consumer.rows
+            counted.setattr(consumer, "rows", lambda *args: reads.append(args) or rows(*args))
+            write(consumer)
+        assert len(reads) == 1, step
+        for topic in OPERATIONAL_TOPICS:
+            table = REGISTRY[topic]
+            want = Counter(map(tuple, consumer.central(topic).collect()))
+            written = spark.read.schema(table.ddl).parquet(f"{consumer.out}/central/{table.table}").select(*table.names)
+            assert want and Counter(map(tuple, written.collect())) == want, (step, topic)
